@@ -48,3 +48,17 @@ def join_strict(sales: DataFrame, targets: DataFrame, employees: DataFrame) -> D
     e = employees.select("emp_id", "name", "region", "role")
     return (sales.join(t, ["emp_id", "month"], "inner")
                  .join(e, ["emp_id"], "inner"))
+
+
+def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "left",
+                    max_rows: int = 200_000) -> DataFrame:
+    """Join a large frame to a small aggregate of it without shuffling the large one.
+
+    The small side is cached and counted first. Only when its row count is
+    within ``max_rows`` is it broadcast; beyond that the join shuffles both
+    sides and adaptive execution splits skewed partitions of the large one.
+    """
+    small = small.cache()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

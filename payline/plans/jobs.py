@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payline.config import DEFAULT_RULES
+from payline.operators import anomalies as anom
 from payline.operators import incentives as inc
+from payline.operators import quality as qa
+from payline.operators import ranking as rank
+from payline.operators import reconciliation as rec
+from payline.operators.cleaning import clean_sales as _clean_sales
+from payline.operators.cleaning import dedupe_keep_first as _dedupe_keep_first
+from payline.operators.cleaning import drop_missing, drop_negative
+from payline.operators.joins import enrich_employees as _enrich
+from payline.operators.joins import join_strict as _join_strict
+from payline.operators.joins import join_targets as _join_targets
+from payline.sources.schemas import SALES_OUT
 from payline.sources.tables import RawTables, load_tables
 
 
@@ -53,3 +64,202 @@ def approx_headcount_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_employees_paid_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return inc.approx_employees_paid_by_month(_ledger(load_tables(spark, base_dir)))
+
+
+# ------------------------------------------------------------- reconciliation
+
+def _recon(t: RawTables) -> DataFrame:
+    return rec.reconciliation_detail(_ledger(t))
+
+
+def actual_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.actual_payout(_ledger(load_tables(spark, base_dir)))
+
+
+def expected_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.expected_payout(_ledger(load_tables(spark, base_dir)))
+
+
+def reconciliation_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _recon(load_tables(spark, base_dir))
+
+
+def reconciliation_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.reconciliation_by_employee(_recon(load_tables(spark, base_dir)))
+
+
+def reconciliation_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.reconciliation_by_month(_recon(load_tables(spark, base_dir)))
+
+
+def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rec.reconciliation_summary(rec.reconciliation_by_employee(_recon(load_tables(spark, base_dir))))
+
+
+# ------------------------------------------------------------------ anomalies
+
+def role_payout_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anom.role_payout_zscore(anom.scored_facts(_ledger(load_tables(spark, base_dir))))
+
+
+def payout_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anom.payout_change(anom.scored_facts(_ledger(load_tables(spark, base_dir))))
+
+
+def payout_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    scored = anom.scored_facts(_ledger(load_tables(spark, base_dir)))
+    return anom.payout_outliers(anom.role_payout_zscore(scored))
+
+
+def mom_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    scored = anom.scored_facts(_ledger(load_tables(spark, base_dir)))
+    return anom.mom_spikes(anom.payout_change(scored))
+
+
+def missing_value_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return anom.missing_value_anomalies(t.sales, t.employees)
+
+
+def negative_sale_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return anom.negative_sale_anomalies(t.sales, t.employees)
+
+
+def all_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return anom.all_anomalies(_ledger(t), t.sales, t.employees)
+
+
+def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anom.anomaly_summary(all_anomalies(spark, base_dir))
+
+
+def high_severity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anomalies of severity HIGH."""
+    return anom.filter_anomalies(all_anomalies(spark, base_dir), "HIGH")
+
+
+# -------------------------------------------------------------------- quality
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.null_profile(load_tables(spark, base_dir))
+
+
+def duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.duplicate_counts(load_tables(spark, base_dir))
+
+
+def duplicate_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.duplicate_sample(load_tables(spark, base_dir), DEFAULT_RULES.duplicate_sample_size)
+
+
+def negative_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.negative_sales(load_tables(spark, base_dir).sales)
+
+
+def invalid_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.invalid_regions(load_tables(spark, base_dir).employees)
+
+
+def invalid_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.invalid_roles(load_tables(spark, base_dir).employees)
+
+
+def invalid_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.invalid_months(load_tables(spark, base_dir).sales)
+
+
+def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.validation_summary(load_tables(spark, base_dir))
+
+
+def invalid_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.invalid_preview(load_tables(spark, base_dir), DEFAULT_RULES.invalid_preview_size)
+
+
+def validation_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.validation_actions(load_tables(spark, base_dir))
+
+
+def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.primary_key_violations(load_tables(spark, base_dir))
+
+
+def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.not_null_violations(load_tables(spark, base_dir))
+
+
+def check_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.check_violations(load_tables(spark, base_dir))
+
+
+def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.foreign_key_violations(load_tables(spark, base_dir))
+
+
+# ------------------------------------------------------------ cleaning, joins
+
+def dedupe_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _dedupe_keep_first(load_tables(spark, base_dir).sales).select(*SALES_OUT)
+
+
+def drop_missing_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drop_missing(load_tables(spark, base_dir).sales).select(*SALES_OUT)
+
+
+def drop_negative_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drop_negative(load_tables(spark, base_dir).sales).select(*SALES_OUT)
+
+
+def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _clean_sales(load_tables(spark, base_dir).sales).select(*SALES_OUT)
+
+
+def join_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return _join_targets(_clean_sales(t.sales), t.targets).select("sale_id", "emp_id", "month", "sales", "target")
+
+
+def enrich_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    pairs = _join_targets(_clean_sales(t.sales), t.targets).select("sale_id", "emp_id", "month", "sales", "target")
+    return _enrich(pairs, t.employees)
+
+
+def join_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return _join_strict(t.sales, t.targets, t.employees).select(
+        "sale_id", "emp_id", "month", "sales", "target", "name", "region", "role")
+
+
+# -------------------------------------------------------------------- ranking
+
+def rank_by_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank.rank_by_payout(incentives_by_employee(spark, base_dir))
+
+
+def rank_by_abs_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank.rank_by_abs_variance(reconciliation_by_employee(spark, base_dir))
+
+
+def top_performers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank.top_performers(incentives_by_employee(spark, base_dir), DEFAULT_RULES.top_k)
+
+
+def search_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees whose id, name, region or role contains 'ren'."""
+    return rank.search_employees(incentives_by_employee(spark, base_dir), "ren")
+
+
+def sort_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The employee summary sorted by name in Unicode collation order."""
+    return rank.sort_employees(incentives_by_employee(spark, base_dir), "name", ascending=True)
+
+
+def calendar_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank.calendar_order(incentives_by_month(spark, base_dir))
+
+
+def display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank.display_columns(reconciliation_by_employee(spark, base_dir))

@@ -18,7 +18,7 @@ def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -26,8 +26,6 @@ def _norm(v):
         return round(v, 6) + 0.0
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
-    if v is pd.NaT:
-        return None
     return v
 
 
