@@ -22,8 +22,16 @@ from payline.operators.cleaning import drop_missing, drop_negative
 from payline.operators.joins import enrich_employees as _enrich
 from payline.operators.joins import join_strict as _join_strict
 from payline.operators.joins import join_targets as _join_targets
+from payline.plans import cycle, views
+from payline.sources import schemas
+from payline.sources.csv import read_sales_csv, write_csv
+from payline.sources.incentives_table import write_incentives_table as _write_incentives_table
+from payline.sources.reports import read_report
 from payline.sources.schemas import SALES_OUT
-from payline.sources.tables import RawTables, load_tables
+from payline.sources.tables import (
+    RawTables, load_tables, read_employees, read_sales_as_delivered, table_path,
+)
+from payline.sources.workspace import run_folder
 
 
 def _ledger(t: RawTables) -> DataFrame:
@@ -32,7 +40,7 @@ def _ledger(t: RawTables) -> DataFrame:
 
 # ---------------------------------------------------------------- incentives
 
-def calculate_incentives(spark: SparkSession, base_dir: str) -> DataFrame:
+def payout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row-level payout ledger."""
     return _ledger(load_tables(spark, base_dir))
 
@@ -263,3 +271,98 @@ def calendar_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank.display_columns(reconciliation_by_employee(spark, base_dir))
+
+
+# ---------------------------------------------------------------- SQL reports
+
+def sql_incentive_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.incentive_view(spark, load_tables(spark, base_dir))
+
+
+def sql_reconciliation_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.reconciliation_view(spark, load_tables(spark, base_dir))
+
+
+def sql_employee_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_employee_payout")
+
+
+def sql_region_payout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_region_payout")
+
+
+def sql_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_monthly_trend")
+
+
+def sql_top_performers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_top_performers")
+
+
+def sql_employee_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_employee_reconciliation")
+
+
+def sql_monthly_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return views.report(spark, load_tables(spark, base_dir), "sql_monthly_reconciliation")
+
+
+# ------------------------------------------------- stages that write reports
+
+def validate_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit the raw tables, write the validation report, return its summary."""
+    return cycle.validate_inputs(load_tables(spark, base_dir), run_folder(spark, "validate", base_dir))
+
+
+def calculate_incentives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ledger and the incentives report; return the stored ledger."""
+    ledger = cycle.calculate_incentives(load_tables(spark, base_dir), run_folder(spark, "incentives", base_dir))
+    return ledger.select(*inc.LEDGER_COLUMNS)
+
+
+def reconcile_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the reconciliation report; return its employee section."""
+    return cycle.reconcile_payouts(_ledger(load_tables(spark, base_dir)), run_folder(spark, "reconcile", base_dir))
+
+
+def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the anomalies report; return the full anomaly list."""
+    t = load_tables(spark, base_dir)
+    return cycle.detect_anomalies(_ledger(t), t, run_folder(spark, "anomalies", base_dir))
+
+
+def run_payout_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, pay, reconcile and flag; write the four reports; one headline row."""
+    return cycle.run_payout_cycle(spark, load_tables(spark, base_dir), run_folder(spark, "cycle", base_dir))
+
+
+# ----------------------------------------------------------- sources, sinks
+
+def ingest_raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales with the declared schema, NaN as NULL, and load order."""
+    return load_tables(spark, base_dir).sales
+
+
+def write_incentives_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger as the incentives table and return it as stored."""
+    path = run_folder(spark, "incentives_table", base_dir) + "/incentives"
+    return _write_incentives_table(_ledger(load_tables(spark, base_dir)), path)
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the three raw tables as CSV, read them back; return the sales."""
+    folder = run_folder(spark, "csv", base_dir)
+    write_csv(read_employees(spark, table_path(base_dir, "employees")).select(*schemas.EMPLOYEES.names),
+              f"{folder}/employees")
+    write_csv(read_sales_as_delivered(spark, table_path(base_dir, "monthly_sales")), f"{folder}/monthly_sales")
+    write_csv(spark.read.schema(schemas.TARGETS).parquet(table_path(base_dir, "monthly_targets")),
+              f"{folder}/monthly_targets")
+    sales, _rejects = read_sales_csv(spark, f"{folder}/monthly_sales")
+    return sales.select(*SALES_OUT)
+
+
+def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the reconciliation report, then read its employee section back."""
+    folder = run_folder(spark, "saved_reports", base_dir)
+    cycle.reconcile_payouts(_ledger(load_tables(spark, base_dir)), folder)
+    return read_report(spark, f"{folder}/reconciliation")["by_employee"]

@@ -1,0 +1,8 @@
+-- Annual payout per employee with the true mean bonus rate.
+SELECT emp_id, name, region, role,
+       CAST(SUM(CAST(sales AS DECIMAL(30,8))) AS DOUBLE) AS total_sales,
+       CAST(SUM(CAST(target AS DECIMAL(30,8))) AS DOUBLE) AS total_target,
+       CAST(ROUND(SUM(CAST(payout AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_payout,
+       signum(AVG(bonus_pct)) * floor(abs(AVG(bonus_pct)) * 10 + 0.5) / 10 + 0.0D AS avg_bonus_pct
+FROM v_incentive_calc
+GROUP BY emp_id, name, region, role

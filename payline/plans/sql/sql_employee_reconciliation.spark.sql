@@ -1,0 +1,17 @@
+-- Reconciliation per employee: totals and variance percent.
+WITH g AS (
+  SELECT emp_id, name, region, role,
+         SUM(CAST(actual_payout AS DECIMAL(30,8))) AS a,
+         SUM(CAST(expected_payout AS DECIMAL(30,8))) AS e,
+         SUM(CAST(variance AS DECIMAL(30,8))) AS v
+  FROM v_reconciliation
+  GROUP BY emp_id, name, region, role
+)
+SELECT emp_id, name, region, role,
+       CAST(ROUND(a, 2) AS DOUBLE) + 0.0D AS total_actual_payout,
+       CAST(ROUND(e, 2) AS DOUBLE) + 0.0D AS total_expected_payout,
+       CAST(ROUND(v, 2) AS DOUBLE) + 0.0D AS total_variance,
+       signum(CAST(v AS DOUBLE) / NULLIF(CAST(e AS DOUBLE), 0) * 100)
+         * floor(abs(CAST(v AS DOUBLE) / NULLIF(CAST(e AS DOUBLE), 0) * 100) * 10 + 0.5) / 10 + 0.0D AS variance_pct
+FROM g
+ORDER BY abs(total_variance) DESC

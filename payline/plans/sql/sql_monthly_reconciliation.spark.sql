@@ -1,0 +1,10 @@
+-- Reconciliation totals per month; labels that are not months first.
+SELECT month,
+       CAST(ROUND(SUM(CAST(actual_payout AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_actual,
+       CAST(ROUND(SUM(CAST(expected_payout AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_expected,
+       CAST(ROUND(SUM(CAST(variance AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_variance
+FROM v_reconciliation
+GROUP BY month
+ORDER BY coalesce(try_element_at(map('Jan', 1, 'Feb', 2, 'Mar', 3, 'Apr', 4, 'May', 5, 'Jun', 6,
+                                     'Jul', 7, 'Aug', 8, 'Sep', 9, 'Oct', 10, 'Nov', 11, 'Dec', 12), month), 0),
+         month NULLS FIRST

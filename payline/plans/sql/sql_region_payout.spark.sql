@@ -1,0 +1,9 @@
+-- Payout per region with headcount, target and mean bonus rate.
+SELECT region,
+       CAST(COUNT(DISTINCT emp_id) AS BIGINT) AS headcount,
+       CAST(ROUND(SUM(CAST(sales AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_sales,
+       CAST(ROUND(SUM(CAST(target AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_target,
+       CAST(ROUND(SUM(CAST(payout AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_payout,
+       signum(AVG(bonus_pct)) * floor(abs(AVG(bonus_pct)) * 10 + 0.5) / 10 + 0.0D AS avg_bonus_pct
+FROM v_incentive_calc
+GROUP BY region

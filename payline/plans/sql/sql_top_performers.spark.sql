@@ -1,0 +1,14 @@
+-- The ten employees with the largest total payout.
+WITH g AS (
+  SELECT emp_id, name, region, role,
+         CAST(ROUND(SUM(CAST(payout AS DECIMAL(30,8))), 2) AS DOUBLE) + 0.0D AS total_payout
+  FROM v_incentive_calc
+  GROUP BY emp_id, name, region, role
+), top AS (
+  SELECT * FROM g
+  ORDER BY total_payout DESC, emp_id NULLS FIRST, name NULLS FIRST, region NULLS FIRST, role NULLS FIRST
+  LIMIT 10
+)
+SELECT *, CAST(row_number() OVER (ORDER BY total_payout DESC, emp_id NULLS FIRST, name NULLS FIRST,
+                                  region NULLS FIRST, role NULLS FIRST) AS BIGINT) AS position
+FROM top
