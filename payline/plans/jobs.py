@@ -9,6 +9,7 @@ folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES
 from payline.operators import anomalies as anom
@@ -16,6 +17,7 @@ from payline.operators import incentives as inc
 from payline.operators import quality as qa
 from payline.operators import ranking as rank
 from payline.operators import reconciliation as rec
+from payline.operators import synthetic as syn
 from payline.operators.cleaning import clean_sales as _clean_sales
 from payline.operators.cleaning import dedupe_keep_first as _dedupe_keep_first
 from payline.operators.cleaning import drop_missing, drop_negative
@@ -366,3 +368,45 @@ def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "saved_reports", base_dir)
     cycle.reconcile_payouts(_ledger(load_tables(spark, base_dir)), folder)
     return read_report(spark, f"{folder}/reconciliation")["by_employee"]
+
+
+# ------------------------------------------------------------ synthetic data
+
+SEED = 42
+
+
+def _raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_sales_as_delivered(spark, table_path(base_dir, "monthly_sales"))
+
+
+def generate_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A synthetic master as large as the real one."""
+    return syn.generate_employees_like(load_tables(spark, base_dir).employees, SEED)
+
+
+def generate_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syn.generate_targets(generate_employees(spark, base_dir), SEED)
+
+
+def generate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syn.generate_sales(generate_employees(spark, base_dir), SEED)
+
+
+def inject_spike(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with 245,000 planted where sale_id % 1000 = 7."""
+    return syn.inject_spike(_raw_sales(spark, base_dir), F.col("sale_id") % 1000 == 7, 245_000.0)
+
+
+def inject_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with -5,000 planted where sale_id % 1000 = 11."""
+    return syn.inject_negative(_raw_sales(spark, base_dir), F.col("sale_id") % 1000 == 11, -5_000.0)
+
+
+def inject_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with exactly three present amounts blanked."""
+    return syn.inject_missing(_raw_sales(spark, base_dir), 3, SEED)
+
+
+def inject_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales plus one copy of each row with sale_id % 500 = 1."""
+    return syn.inject_duplicates(_raw_sales(spark, base_dir), F.col("sale_id") % 500 == 1)
