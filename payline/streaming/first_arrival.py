@@ -1,0 +1,37 @@
+"""The per-key function of the keep-first stream state.
+
+This module is shipped to the Python workers by value, so a cluster does not
+need the package installed for the stateful step to run.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+OUTPUT_COLUMNS = ["sale_id", "emp_id", "month", "sales"]
+
+
+def first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the deciding row of a key once; later rows of the key are ignored.
+
+    Rows arrive in chunks, so a hot key is scanned chunk by chunk in bounded
+    memory: only the best row so far is kept.
+    """
+    best = None
+    for chunk in batches:
+        if state.exists or chunk.empty:
+            continue
+        row = chunk.loc[[chunk["sale_id"].idxmin()]]
+        if best is None or int(row["sale_id"].iloc[0]) < int(best["sale_id"].iloc[0]):
+            best = row
+    if state.exists or best is None:
+        return
+    state.update((int(best["sale_id"].iloc[0]),))
+    yield best[OUTPUT_COLUMNS]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
