@@ -39,11 +39,14 @@ class Audited:
     order: str          # column giving table order
 
 
-def audited_tables(t: RawTables) -> list:
+def audited_tables(t: RawTables, ordered: bool = False) -> list:
+    """The three tables; ``ordered`` gives employees and targets their file position."""
+    emp = t.ordered_employees() if ordered else t.employees
+    tgt = t.ordered_targets() if ordered else t.targets
     return [
-        Audited("employees", t.employees, schemas.EMPLOYEE_COLUMNS, POSITION),
+        Audited("employees", emp, schemas.EMPLOYEE_COLUMNS, POSITION),
         Audited("monthly_sales", t.sales, schemas.SALES_COLUMNS, "sale_id"),
-        Audited("monthly_targets", t.targets, schemas.TARGET_COLUMNS, POSITION),
+        Audited("monthly_targets", tgt, schemas.TARGET_COLUMNS, POSITION),
     ]
 
 
@@ -100,7 +103,7 @@ def duplicate_sample(t: RawTables, n: int = 10) -> DataFrame:
     groups are picked by a semi join and a bounded top-``n``.
     """
     parts = []
-    for a in audited_tables(t):
+    for a in audited_tables(t, ordered=True):
         repeated = row_profile(a.frame, a.columns).filter(F.col("_n") > 1).drop("_n")
         rows = join_null_safe(a.frame, repeated, list(a.columns), "left_semi")
         first = rows.orderBy(F.col(a.order).asc()).limit(n)
@@ -178,8 +181,10 @@ def invalid_preview(t: RawTables, n: int = 5, rules: PayoutRules = DEFAULT_RULES
     """The first ``n`` offenders of each rule with the offending value as text."""
     specs = [
         ("negative_sales", negative_sales(t.sales), "sale_id", fixed("sales", 2), True),
-        ("invalid_regions", t.employees.filter(_outside("region", rules.regions)), POSITION, F.col("region"), False),
-        ("invalid_roles", t.employees.filter(_outside("role", rules.roles)), POSITION, F.col("role"), False),
+        ("invalid_regions", t.ordered_employees().filter(_outside("region", rules.regions)), POSITION,
+         F.col("region"), False),
+        ("invalid_roles", t.ordered_employees().filter(_outside("role", rules.roles)), POSITION,
+         F.col("role"), False),
         ("invalid_months_sales", t.sales.filter(~is_valid_month("month", rules.months)), "sale_id",
          F.col("month"), True),
     ]

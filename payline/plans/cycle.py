@@ -14,6 +14,8 @@ Layout of an output folder::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,9 @@ def validate_inputs(t: RawTables, out_dir: str, rules: PayoutRules = DEFAULT_RUL
 def store_ledger(t: RawTables, out_dir: str, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
     """Write the payout ledger and return it as stored."""
     path = f"{out_dir}/ledger"
-    inc.payout_ledger(t.sales, t.targets, t.employees, rules).write.mode("overwrite").parquet(path)
-    return t.sales.sparkSession.read.parquet(path)
+    ledger = inc.payout_ledger(t.sales, t.targets, t.employees, rules)
+    ledger.write.mode("overwrite").parquet(path)
+    return t.sales.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
 def incentive_sections(ledger: DataFrame, employees: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> dict:
@@ -105,15 +108,28 @@ def detect_anomalies(ledger: DataFrame, t: RawTables, out_dir: str,
 
 def run_payout_cycle(spark: SparkSession, t: RawTables, out_dir: str,
                      rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
-    """Run all four stages on one input and return one row of headline figures."""
-    validation = validate_inputs(t, out_dir, rules)
-    ledger = calculate_incentives(t, out_dir, rules)
-    reconcile_payouts(ledger, out_dir, rules)
-    detect_anomalies(ledger, t, out_dir, rules)
+    """Run all four stages on one input and return one row of headline figures.
+
+    Validation and the ledger run side by side; once the ledger is stored, the
+    incentives, reconciliation and anomaly reports are written concurrently
+    from it. Failed validation does not stop the later stages.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        validation = pool.submit(validate_inputs, t, out_dir, rules)
+        ledger = store_ledger(t, out_dir, rules)
+        stages = [
+            pool.submit(write_report, incentive_sections(ledger, t.employees, rules), f"{out_dir}/incentives",
+                        {"kpis", "by_region", "by_month", "by_role"}),
+            pool.submit(reconcile_payouts, ledger, out_dir, rules),
+            pool.submit(detect_anomalies, ledger, t, out_dir, rules),
+        ]
+        summary = validation.result()
+        for stage in stages:
+            stage.result()
     kpis = read_report(spark, f"{out_dir}/incentives")["kpis"]
     recon = read_report(spark, f"{out_dir}/reconciliation")["summary"]
     flagged = read_report(spark, f"{out_dir}/anomalies")["summary"]
-    one = [f.withColumn("_one", F.lit(1)) for f in (kpis, validation, recon, flagged)]
+    one = [f.withColumn("_one", F.lit(1)) for f in (kpis, summary, recon, flagged)]
     joined = one[0].join(one[1], "_one").join(one[2], "_one").join(one[3], "_one")
     return joined.select(
         "total_employees", "grand_total_payout", "avg_bonus_pct", "pct_above_target",

@@ -14,12 +14,14 @@ then read by one task, so a large table should be written as many files
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from payline.sources import schemas
-from payline.sources.tables import ingest_sales, nan_to_null, text_position
+from payline.sources.tables import RawTables, ingest_sales, nan_to_null, text_position
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Read-side NULL marker: never produced by the writer, so only an empty
@@ -36,7 +38,6 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT, "multiLine": "true", "mode": "PERMISSIVE",
 }
-CORRUPT = "_corrupt_record"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -49,27 +50,53 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, schemas.EMPLOYEES).select(*schemas.EMPLOYEES.names, text_position())
+def read_employees_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    extra = [text_position()] if with_position else []
+    return read_csv(spark, path, schemas.EMPLOYEES).select(*schemas.EMPLOYEES.names, *extra)
 
 
-def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_targets_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    extra = [text_position()] if with_position else []
     return (read_csv(spark, path, schemas.TARGETS)
-            .select("emp_id", "month", nan_to_null("target").alias("target"), text_position()))
+            .select("emp_id", "month", nan_to_null("target").alias("target"), *extra))
+
+
+def load_tables_csv(spark: SparkSession, base_dir: str) -> RawTables:
+    """The three raw tables from one CSV folder each, as ``write_csv`` wrote them.
+
+    Rows of monthly_sales that do not parse are left out here; use
+    ``read_sales_csv`` to get them as rejects.
+    """
+    base = base_dir.rstrip("/")
+    sales, _rejects = read_sales_csv(spark, f"{base}/monthly_sales")
+    return RawTables(
+        employees=read_employees_csv(spark, f"{base}/employees"),
+        sales=sales,
+        targets=read_targets_csv(spark, f"{base}/monthly_targets"),
+        employees_in_order=read_employees_csv(spark, f"{base}/employees", with_position=True),
+        targets_in_order=read_targets_csv(spark, f"{base}/monthly_targets", with_position=True),
+    )
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Sales rows and, kept aside, rows with an unreadable field.
 
-    A row whose amount (or id or timestamp) does not parse is not silently
-    given a NULL: it goes to the rejects with its raw text, its ``source_file``
-    as far as it could be read, and the CSV file it came from.
+    The file is read as text and every field is converted with ``try_cast``;
+    a row with a field that is present but does not convert (an amount such as
+    ``12O.00``) is not given a NULL but goes to the rejects, with its fields as
+    text, its ``source_file`` and the CSV file it came from. Deciding this from
+    the text makes the split independent of which columns a query reads.
     """
-    schema = StructType(list(schemas.SALES.fields) + [StructField(CORRUPT, StringType())])
-    raw = (spark.read.schema(schema).options(**READ_OPTIONS)
-           .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
-           .withColumn("_file", F.col("_metadata.file_path")))
-    good = ingest_sales(raw.filter(F.col(CORRUPT).isNull()).select(*schemas.SALES.names))
-    rejects = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        "source_file", F.col("_file").alias("csv_file"), F.col(CORRUPT).alias("raw_record"))
+    text_schema = StructType([StructField(f.name, StringType()) for f in schemas.SALES.fields])
+    text = (spark.read.schema(text_schema).options(**READ_OPTIONS).csv(path)
+            .withColumn("_file", F.col("_metadata.file_path")))
+    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.SALES.fields],
+                        *[F.col(f.name).alias(f"_text_{f.name}") for f in schemas.SALES.fields], "_file")
+    unreadable = reduce(lambda a, b: a | b, [
+        F.col(f"_text_{f.name}").isNotNull() & F.col(f.name).isNull() for f in schemas.SALES.fields])
+    good = ingest_sales(typed.filter(~unreadable).select(*schemas.SALES.names))
+    rejects = typed.filter(unreadable).select(
+        F.col("_text_source_file").alias("source_file"), F.col("_file").alias("csv_file"),
+        F.to_json(F.struct(*[F.col(f"_text_{f.name}").alias(f.name) for f in schemas.SALES.fields]))
+         .alias("raw_record"))
     return good, rejects

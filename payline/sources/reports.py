@@ -10,6 +10,7 @@ parallel, so no report is ever assembled on the Spark driver.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,26 +19,36 @@ _INDEX = "_sections"
 _INDEX_SCHEMA = StructType([StructField("section", StringType()), StructField("schema", StringType())])
 
 
+def _write_section(name: str, df: DataFrame, base: str, bounded) -> DataFrame:
+    out = df.coalesce(1) if name in bounded else df
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/{name}")
+    return df.sparkSession.read.schema(df.schema).json(f"{base}/{name}")
+
+
 def write_report(sections: dict, path: str, bounded=()) -> dict:
     """Write every section of a report, each replacing its previous version.
 
-    A section may be given as a function of the sections written before it
-    (for example a summary of a stored list); it then reads those back instead
-    of recomputing them. Returns the sections as stored.
+    Independent sections are written as concurrent Spark jobs, so a report of
+    many small sections costs about one job's latency rather than one per
+    section. A section may instead be given as a function of the sections
+    written before it (for example a summary of a stored list); it then reads
+    those back instead of recomputing them. Returns the sections as stored.
     """
     base = path.rstrip("/")
     stored: dict = {}
-    for name, df in sections.items():
-        if callable(df):
-            df = df(stored)
-        out = df.coalesce(1) if name in bounded else df
-        out.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/{name}")
-        stored[name] = df.sparkSession.read.schema(df.schema).json(f"{base}/{name}")
+    ready = {k: v for k, v in sections.items() if not callable(v)}
+    later = {k: v for k, v in sections.items() if callable(v)}
+    if ready:
+        with ThreadPoolExecutor(max_workers=min(8, len(ready))) as pool:
+            futures = {k: pool.submit(_write_section, k, v, base, bounded) for k, v in ready.items()}
+            stored.update({k: f.result() for k, f in futures.items()})
+    for name, make in later.items():
+        stored[name] = _write_section(name, make(stored), base, bounded)
     if stored:
         spark = next(iter(stored.values())).sparkSession
-        index = [(name, df.schema.json()) for name, df in stored.items()]
+        index = [(name, stored[name].schema.json()) for name in sections]
         spark.createDataFrame(index, _INDEX_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{base}/{_INDEX}")
-    return stored
+    return {name: stored[name] for name in sections}
 
 
 def read_report(spark: SparkSession, path: str) -> dict:

@@ -52,16 +52,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_employees(spark: SparkSession, path: str) -> DataFrame:
-    """Employee master, with its file position."""
+def read_employees(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    """Employee master; with ``row_pos`` (file order) when asked for."""
     raw = spark.read.schema(schemas.EMPLOYEES).parquet(path)
-    return raw.select(*schemas.EMPLOYEES.names, _parquet_position())
+    extra = [_parquet_position()] if with_position else []
+    return raw.select(*schemas.EMPLOYEES.names, *extra)
 
 
-def read_targets(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly targets, NaN as NULL, with their file position."""
+def read_targets(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    """Monthly targets, NaN as NULL; with ``row_pos`` (file order) when asked for."""
     raw = spark.read.schema(schemas.TARGETS).parquet(path)
-    return raw.select("emp_id", "month", nan_to_null("target").alias("target"), _parquet_position())
+    extra = [_parquet_position()] if with_position else []
+    return raw.select("emp_id", "month", nan_to_null("target").alias("target"), *extra)
 
 
 def read_sales_as_delivered(spark: SparkSession, path: str) -> DataFrame:
@@ -84,18 +86,34 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The three raw inputs of one payout cycle."""
+    """The three raw inputs of one payout cycle.
+
+    ``employees_in_order`` and ``targets_in_order`` are the same tables with
+    their file position; only audits that report rows in table order use them,
+    so other jobs never read the row index.
+    """
 
     employees: DataFrame
     sales: DataFrame
     targets: DataFrame
+    employees_in_order: DataFrame | None = None
+    targets_in_order: DataFrame | None = None
+
+    def ordered_employees(self) -> DataFrame:
+        return self.employees_in_order if self.employees_in_order is not None else self.employees
+
+    def ordered_targets(self) -> DataFrame:
+        return self.targets_in_order if self.targets_in_order is not None else self.targets
 
 
 def load_tables(spark: SparkSession, base_dir: str) -> RawTables:
     """Read ``employees``, ``monthly_sales`` and ``monthly_targets`` from a folder
     holding one parquet dataset per table."""
+    emp, tgt = table_path(base_dir, "employees"), table_path(base_dir, "monthly_targets")
     return RawTables(
-        employees=read_employees(spark, table_path(base_dir, "employees")),
+        employees=read_employees(spark, emp),
         sales=read_sales(spark, table_path(base_dir, "monthly_sales")),
-        targets=read_targets(spark, table_path(base_dir, "monthly_targets")),
+        targets=read_targets(spark, tgt),
+        employees_in_order=read_employees(spark, emp, with_position=True),
+        targets_in_order=read_targets(spark, tgt, with_position=True),
     )
