@@ -15,6 +15,14 @@ ROLES = ("SDR", "AE", "Manager")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+# Display names of the anomaly types in exported tables.
+ANOMALY_TYPE_LABELS = {
+    "PAYOUT_OUTLIER": "Payout Outlier",
+    "MOM_SPIKE": "MoM Spike",
+    "MISSING_VALUE": "Missing Value",
+    "NEGATIVE_SALE": "Negative Sale",
+}
+
 # Monthly target band per role, in whole currency units: [low, high).
 TARGET_BANDS = {"SDR": (20_000, 35_000), "AE": (40_000, 70_000), "Manager": (80_000, 120_000)}
 

@@ -10,11 +10,12 @@ partitions before it (one small row per partition).
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payline.config import DEFAULT_RULES, PayoutRules
+from payline.config import ANOMALY_TYPE_LABELS, DEFAULT_RULES, PayoutRules
 from payline.functions import (
     calendar_sort_keys, compact_money_label, money_label, percent_label, signed_money_label,
 )
@@ -103,3 +104,42 @@ def display_columns(by_employee_recon: DataFrame) -> DataFrame:
         percent_label("variance_pct").alias("pct_label"),
         "status",
     )
+
+
+def _dash(c, dash: str = "–"):
+    return F.coalesce(F.col(c), F.lit(dash))
+
+
+def _plain_number(c):
+    """A number as text without a trailing '.0': 10.0 -> '10', 7.5 -> '7.5'."""
+    return F.regexp_replace(F.col(c).cast("string"), r"\.0$", "")
+
+
+def employee_display_columns(by_employee: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
+    """Export labels for the annual employee summary: money, bonus rate and
+    months above target out of the months analysed ('7/12')."""
+    return by_employee.select(
+        *EMP,
+        money_label("total_sales").alias("sales_label"),
+        money_label("total_target").alias("target_label"),
+        money_label("total_payout").alias("payout_label"),
+        F.concat(_plain_number("avg_bonus_pct"), F.lit("%")).alias("bonus_label"),
+        F.concat(F.coalesce(F.col("months_above").cast("string"), F.lit("–")),
+                 F.lit(f"/{rules.months_analyzed}")).alias("months_label"),
+    )
+
+
+def anomaly_display_columns(anomalies: DataFrame) -> DataFrame:
+    """Export labels for the anomaly list: type names, dashes for missing
+    values, money for amounts."""
+    names = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in ANOMALY_TYPE_LABELS.items()))
+    money_or_dash = {c: F.when(F.col(c).isNull(), F.lit("—")).otherwise(money_label(c)) for c in ("sales", "payout")}
+    return anomalies.select(
+        _dash("severity").alias("severity_label"),
+        F.coalesce(F.try_element_at(names, F.col("anomaly_type")), F.col("anomaly_type"), F.lit("–"))
+         .alias("type_label"),
+        _dash("emp_id").alias("emp_id"), _dash("name").alias("name"), _dash("region").alias("region"),
+        _dash("role").alias("role"), _dash("month").alias("month"),
+        money_or_dash["sales"].alias("sales_label"), money_or_dash["payout"].alias("payout_label"),
+        F.coalesce(F.col("anomaly_detail"), F.lit("")).alias("anomaly_detail"),
+    )

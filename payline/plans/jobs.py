@@ -275,6 +275,16 @@ def display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank.display_columns(reconciliation_by_employee(spark, base_dir))
 
 
+def employee_display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export labels of the annual employee summary."""
+    return rank.employee_display_columns(incentives_by_employee(spark, base_dir))
+
+
+def anomaly_display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export labels of the anomaly list."""
+    return rank.anomaly_display_columns(all_anomalies(spark, base_dir))
+
+
 # ---------------------------------------------------------------- SQL reports
 
 def sql_incentive_view(spark: SparkSession, base_dir: str) -> DataFrame:
