@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
-from payline.functions import fixed, is_valid_month
+from payline.functions import fixed, is_valid_month, month_number
+from payline.operators.cleaning import dedupe_keep_first
 from payline.operators.joins import join_null_safe
 from payline.sources import schemas
 from payline.sources.tables import POSITION, RawTables
@@ -280,3 +281,34 @@ def foreign_key_violations(t: RawTables) -> DataFrame:
            .select(F.lit("monthly_targets").alias("dataset"), F.lit(None).cast("long").alias("sale_id"),
                    "emp_id", "month"))
     return sal.unionByName(tgt)
+
+
+def discarded_resubmissions(sales: DataFrame) -> DataFrame:
+    """Sales rows that keep-first drops, beside the row that was kept.
+
+    Validation counts only exact copies as duplicates, so a corrected amount
+    submitted later disappears from the payout unnoticed; ``amount_changed``
+    marks those. The kept rows (one per key, cut per task before the shuffle)
+    are joined back on the key, NULL equal to NULL; a hot key is split by
+    adaptive execution or the kept side is broadcast.
+    """
+    kept = dedupe_keep_first(sales).select("emp_id", "month", F.col("sale_id").alias("kept_sale_id"),
+                                           F.col("sales").alias("kept_sales"))
+    later = join_null_safe(sales.select("sale_id", "emp_id", "month", "sales"), kept, ["emp_id", "month"], "inner")
+    return (later.filter(F.col("sale_id") != F.col("kept_sale_id"))
+                 .withColumn("amount_changed", ~F.col("sales").eqNullSafe(F.col("kept_sales"))))
+
+
+def submission_lag(sales: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
+    """Whole months between the end of a row's sales month and its submission.
+
+    Month labels carry no year, so the sales month is taken as the latest one
+    with that label that ended before the submission: a January figure
+    submitted in February is 0 months late, one submitted in May is 3.
+    Rows without a valid month label or a submission time get NULL.
+    """
+    n = month_number("month", rules.months)
+    lag = F.pmod(F.month("submitted_at") - n - 1, F.lit(12))
+    return sales.select("sale_id", "emp_id", "month", "submitted_at", "source_file",
+                        F.when(n.isNotNull() & F.col("submitted_at").isNotNull(), lag).cast("long")
+                         .alias("months_late"))

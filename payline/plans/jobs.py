@@ -192,6 +192,16 @@ def validation_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.validation_actions(load_tables(spark, base_dir))
 
 
+def discarded_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Later submissions that keep-first drops, beside the kept row."""
+    return qa.discarded_resubmissions(load_tables(spark, base_dir).sales)
+
+
+def submission_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months between each row's sales month and its submission."""
+    return qa.submission_lag(load_tables(spark, base_dir).sales)
+
+
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.primary_key_violations(load_tables(spark, base_dir))
 
