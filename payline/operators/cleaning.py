@@ -6,7 +6,7 @@ submission is missing or negative is not paid even if a later one is valid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALES_KEY = ("emp_id", "month")
@@ -15,14 +15,15 @@ SALES_KEY = ("emp_id", "month")
 def dedupe_keep_first(df: DataFrame, keys=SALES_KEY, order_by: str = "row_seq") -> DataFrame:
     """Keep the first-loaded row of each key, whatever its amount.
 
-    NULL key parts form one group. Spark plans ``row_number() == 1`` as a
-    partial group limit before the shuffle, so each map task sends at most one
-    row per key: a hot key (the house account) is cut down before it moves.
+    NULL key parts form one group. ``order_by`` must be unique and non-NULL
+    (the load sequence). The first position per key is a hash aggregate with
+    map-side combine, so a hot key (the house account) is cut to one value
+    per task before anything moves; the rows are then picked by a semi join on
+    that unique position, which no key can skew and which needs one sort of
+    the rows rather than the two of a ranking window.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
-    return (df.withColumn("_first", F.row_number().over(w))
-              .filter(F.col("_first") == 1)
-              .drop("_first"))
+    firsts = df.groupBy(*keys).agg(F.min(order_by).alias(order_by)).select(order_by)
+    return df.join(firsts, order_by, "left_semi")
 
 
 def drop_missing(df: DataFrame, col: str = "sales") -> DataFrame:

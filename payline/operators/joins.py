@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payline.sources.workspace import ensure_checkpoint_dir
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL; keys are kept once, from the left."""
@@ -54,11 +56,15 @@ def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "left",
                     max_rows: int = 200_000) -> DataFrame:
     """Join a large frame to a small aggregate of it without shuffling the large one.
 
-    The small side is cached and counted first. Only when its row count is
-    within ``max_rows`` is it broadcast; beyond that the join shuffles both
-    sides and adaptive execution splits skewed partitions of the large one.
+    The small side is materialised once with a reliable checkpoint (in the
+    session's shared checkpoint folder, so it survives the loss of an
+    executor and holds no executor memory) and counted. Only when its row
+    count is within ``max_rows`` is it broadcast; beyond that the join
+    shuffles both sides and adaptive execution splits skewed partitions of the
+    large one.
     """
-    small = small.cache()
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

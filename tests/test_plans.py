@@ -20,11 +20,11 @@ def test_no_python_in_batch_plans(spark, name):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_keep_first_limits_each_key_before_the_shuffle(spark):
+def test_keep_first_combines_each_key_before_the_shuffle(spark):
     df = jobs.dedupe_keep_first(spark, scale_dir("sf0.001"))
     df.count()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text
+    assert "partial_min" in text and "LeftSemi" in text
 
 
 def test_role_statistics_are_broadcast(spark):
