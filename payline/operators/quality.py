@@ -146,36 +146,68 @@ def invalid_months(sales: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> Data
     return sales.filter(~is_valid_month("month", rules.months)).select("sale_id", "emp_id", "month", "sales")
 
 
+def table_counts(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
+    """One row per table: rows, distinct rows, missing cells per column (a map)
+    and rule breaks, all from a single row profile of the table.
+
+    The result has three rows; a report can materialise it once and derive
+    its summary, missing-value and duplicate sections without profiling again.
+    """
+    invalid = {
+        "employees": _weighted(_outside("region", rules.regions)) + _weighted(_outside("role", rules.roles)),
+        "monthly_sales": (_weighted((F.col("sales") < 0) & F.col("emp_id").isNotNull() & F.col("month").isNotNull())
+                          + _weighted(~is_valid_month("month", rules.months))),
+        "monthly_targets": F.lit(0).cast("long"),
+    }
+    parts = []
+    for a in audited_tables(t):
+        missing = F.create_map(*[x for c in a.columns for x in (F.lit(c), _weighted(_missing(c)))])
+        parts.append(row_profile(a.frame, a.columns).agg(
+            F.lit(a.dataset).alias("dataset"),
+            _weighted(F.lit(True)).alias("n_rows"),
+            F.count(F.lit(1)).cast("long").alias("n_distinct"),
+            missing.alias("missing"),
+            invalid[a.dataset].alias("n_invalid")))
+    return _union_all(parts)
+
+
+def missing_from_counts(counts: DataFrame) -> DataFrame:
+    """The missing-cell profile (as ``null_profile``) from ``table_counts``."""
+    return (counts.select("dataset", F.explode("missing").alias("column_name", "n_missing"))
+                  .filter(F.col("n_missing") > 0))
+
+
+def duplicates_from_counts(counts: DataFrame) -> DataFrame:
+    """Repeated rows per table (as ``duplicate_counts``) from ``table_counts``."""
+    return counts.select("dataset", (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("n_duplicates"))
+
+
+def totals_from_counts(counts: DataFrame) -> DataFrame:
+    """One row of validation totals from ``table_counts``."""
+    cells = F.aggregate(F.map_values("missing"), F.lit(0).cast("long"), lambda acc, x: acc + x)
+    return counts.agg(F.sum(cells).cast("long").alias("total_missing_values"),
+                      F.sum(F.col("n_rows") - F.col("n_distinct")).cast("long").alias("total_duplicate_rows"),
+                      F.sum("n_invalid").cast("long").alias("total_invalid_entries"))
+
+
+def summary_from_totals(totals: DataFrame) -> DataFrame:
+    """The totals and ``ISSUES FOUND`` if any is above zero, else ``CLEAN``."""
+    issues = (F.col("total_missing_values") + F.col("total_duplicate_rows") + F.col("total_invalid_entries")) > 0
+    return totals.withColumn("overall_status", F.when(issues, F.lit("ISSUES FOUND")).otherwise(F.lit("CLEAN")))
+
+
 def validation_totals(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
     """One row: missing cells, duplicate rows and rule breaks of all three tables.
 
     Each table is profiled once; every figure is a weighted count over its
     distinct rows.
     """
-    emp = row_profile(t.employees, schemas.EMPLOYEE_COLUMNS).agg(
-        (reduce(lambda a, b: a + b, [_weighted(_missing(c)) for c in schemas.EMPLOYEE_COLUMNS])).alias("m"),
-        (_weighted(F.lit(True)) - F.count(F.lit(1))).alias("d"),
-        (_weighted(_outside("region", rules.regions)) + _weighted(_outside("role", rules.roles))).alias("i"))
-    sal = row_profile(t.sales, schemas.SALES_COLUMNS).agg(
-        (reduce(lambda a, b: a + b, [_weighted(_missing(c)) for c in schemas.SALES_COLUMNS])).alias("m"),
-        (_weighted(F.lit(True)) - F.count(F.lit(1))).alias("d"),
-        (_weighted((F.col("sales") < 0) & F.col("emp_id").isNotNull() & F.col("month").isNotNull())
-         + _weighted(~is_valid_month("month", rules.months))).alias("i"))
-    tgt = row_profile(t.targets, schemas.TARGET_COLUMNS).agg(
-        (reduce(lambda a, b: a + b, [_weighted(_missing(c)) for c in schemas.TARGET_COLUMNS])).alias("m"),
-        (_weighted(F.lit(True)) - F.count(F.lit(1))).alias("d"),
-        F.lit(0).cast("long").alias("i"))
-    return (_union_all([emp, sal, tgt])
-            .agg(F.sum("m").cast("long").alias("total_missing_values"),
-                 F.sum("d").cast("long").alias("total_duplicate_rows"),
-                 F.sum("i").cast("long").alias("total_invalid_entries")))
+    return totals_from_counts(table_counts(t, rules))
 
 
 def validation_summary(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
     """The totals and ``ISSUES FOUND`` if any is above zero, else ``CLEAN``."""
-    issues = (F.col("total_missing_values") + F.col("total_duplicate_rows") + F.col("total_invalid_entries")) > 0
-    return validation_totals(t, rules).withColumn(
-        "overall_status", F.when(issues, F.lit("ISSUES FOUND")).otherwise(F.lit("CLEAN")))
+    return summary_from_totals(validation_totals(t, rules))
 
 
 def invalid_preview(t: RawTables, n: int = 5, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from payline.operators.ranking import with_position
-from payline.plans import jobs
+from payline.plans import cycle, jobs
 from payline.sources import schemas
 from payline.sources.csv import read_employees_csv, read_sales_csv, read_targets_csv, write_csv
 from payline.sources.incentives_table import write_incentives_table
@@ -82,3 +82,16 @@ def test_positions_are_consecutive_across_partitions(spark):
     got = [(r.k, r.position) for r in ranked.collect()]
     assert sorted(p for _, p in got) == list(range(1, 5001))
     assert all(k == 5000 - p for k, p in got)
+
+
+def test_validation_report_sections_agree_with_the_queries(spark, scratch):
+    base = scale_dir("odd")
+    t = load_tables(spark, base)
+    cycle.validate_inputs(t, scratch)
+    report = read_report(spark, f"{scratch}/validation")
+    for section, job in (("summary", jobs.validation_summary), ("missing_values", jobs.null_profile),
+                         ("duplicates", jobs.duplicate_counts), ("negative_sales", jobs.negative_sales),
+                         ("invalid_months_sales", jobs.invalid_months), ("duplicate_samples", jobs.duplicate_sample)):
+        want = job(spark, base)
+        got = report[section]
+        assert rows(got.toPandas(), want.columns) == rows(want.toPandas(), want.columns), section
