@@ -34,4 +34,27 @@ def first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     yield best[OUTPUT_COLUMNS]
 
 
+def _earliest(frame: pd.DataFrame) -> pd.DataFrame:
+    rows = frame.sort_values("sale_id", kind="stable")
+    return rows.drop_duplicates(subset=["emp_id", "month"], keep="first")
+
+
+def earliest_per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one partition, keep only the lowest ``sale_id`` of each key.
+
+    The first row of a key overall is the earliest of the per-partition
+    earliest rows, so this stateless step is a valid pre-combine: a hot key
+    leaves each task as one row. Memory is bounded by the distinct keys of the
+    partition.
+    """
+    kept = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        best = _earliest(chunk)
+        kept = best if kept is None else _earliest(pd.concat([kept, best], ignore_index=True))
+    if kept is not None:
+        yield kept[OUTPUT_COLUMNS]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,7 +31,7 @@ from payline.operators.cleaning import drop_missing, drop_negative
 from payline.operators.incentives import LEDGER_COLUMNS, incentive_detail
 from payline.operators.joins import enrich_employees, join_targets
 from payline.streaming.feed import run_until_caught_up, sales_feed
-from payline.streaming.first_arrival import first_arrival
+from payline.streaming.first_arrival import earliest_per_key, first_arrival
 
 DECISION = StructType([StructField("sale_id", LongType()), StructField("emp_id", StringType()),
                        StructField("month", StringType()), StructField("sales", DoubleType())])
@@ -39,8 +39,13 @@ DECIDED = StructType([StructField("sale_id", LongType())])
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """The deciding row of each (emp_id, month), emitted when the key first arrives."""
+    """The deciding row of each (emp_id, month), emitted when the key first arrives.
+
+    Each task first keeps only its earliest row per key, so the keyed
+    shuffle into the state step carries at most one row per key and task.
+    """
     return (feed.select("sale_id", "emp_id", "month", "sales")
+                .mapInPandas(earliest_per_key, DECISION)
                 .groupBy("emp_id", "month")
                 .applyInPandasWithState(first_arrival, DECISION, DECIDED, "append",
                                         GroupStateTimeout.NoTimeout))
