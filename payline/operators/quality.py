@@ -100,13 +100,20 @@ def duplicate_counts(t: RawTables) -> DataFrame:
 def duplicate_sample(t: RawTables, n: int = 10) -> DataFrame:
     """The first ``n`` repeated rows of each table, originals included, in table order.
 
-    Repeated groups are found from the row profile, then the raw rows of those
-    groups are picked by a semi join and a bounded top-``n``.
+    The row profile also records each group's first position. Only the ``n``
+    repeated groups that start earliest can hold the first ``n`` repeated rows
+    (any other group starts after ``n`` repeated rows already seen), so a
+    bounded top-``n`` of groups is broadcast and the table is filtered against
+    it, with no shuffle of the rows themselves.
     """
     parts = []
     for a in audited_tables(t, ordered=True):
-        repeated = row_profile(a.frame, a.columns).filter(F.col("_n") > 1).drop("_n")
-        rows = join_null_safe(a.frame, repeated, list(a.columns), "left_semi")
+        groups = (a.frame.groupBy(*a.columns)
+                  .agg(F.count(F.lit(1)).alias("_n"), F.min(a.order).alias("_first"))
+                  .filter(F.col("_n") > 1)
+                  .orderBy(F.col("_first").asc()).limit(n)
+                  .drop("_n", "_first"))
+        rows = join_null_safe(a.frame, F.broadcast(groups), list(a.columns), "left_semi")
         first = rows.orderBy(F.col(a.order).asc()).limit(n)
         seq = F.row_number().over(Window.orderBy(F.col(a.order).asc())).cast("long")
         amount = {"monthly_sales": F.col("sales"), "monthly_targets": F.col("target")}.get(a.dataset)

@@ -40,6 +40,12 @@ def _ledger(t: RawTables) -> DataFrame:
     return inc.payout_ledger(t.sales, t.targets, t.employees, DEFAULT_RULES)
 
 
+def _stored_ledger(spark: SparkSession, base_dir: str, t: RawTables) -> DataFrame:
+    """The ledger written once and read back, for jobs that use it in several
+    branches: the clean-and-join work then runs once instead of per branch."""
+    return cycle.store_ledger(t, run_folder(spark, "ledger", base_dir))
+
+
 # ---------------------------------------------------------------- incentives
 
 def payout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def negative_sale_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return anom.all_anomalies(_ledger(t), t.sales, t.employees)
+    return anom.all_anomalies(_stored_ledger(spark, base_dir, t), t.sales, t.employees)
 
 
 def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,13 +350,14 @@ def calculate_incentives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reconciliation report; return its employee section."""
-    return cycle.reconcile_payouts(_ledger(load_tables(spark, base_dir)), run_folder(spark, "reconcile", base_dir))
+    t = load_tables(spark, base_dir)
+    return cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), run_folder(spark, "reconcile", base_dir))
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the anomalies report; return the full anomaly list."""
     t = load_tables(spark, base_dir)
-    return cycle.detect_anomalies(_ledger(t), t, run_folder(spark, "anomalies", base_dir))
+    return cycle.detect_anomalies(_stored_ledger(spark, base_dir, t), t, run_folder(spark, "anomalies", base_dir))
 
 
 def run_payout_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -386,7 +393,8 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reconciliation report, then read its employee section back."""
     folder = run_folder(spark, "saved_reports", base_dir)
-    cycle.reconcile_payouts(_ledger(load_tables(spark, base_dir)), folder)
+    t = load_tables(spark, base_dir)
+    cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), folder)
     return read_report(spark, f"{folder}/reconciliation")["by_employee"]
 
 
