@@ -36,28 +36,53 @@ def scored_facts(facts: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFr
     return with_actual_payout(facts, rules).select(*FACT, F.col("actual_payout").alias("payout"))
 
 
-def role_payout_stats(scored: DataFrame) -> DataFrame:
-    """Per role label: n, sum of cents and sum of squared cents, exactly."""
-    cents = F.rint(F.col("payout") * 100).cast(_WHOLE)
-    return (scored.filter(F.col("role").isNotNull())
-                  .groupBy("role")
-                  .agg(F.count(F.lit(1)).cast(_WHOLE).alias("_n"),
-                       F.sum(cents).alias("_s1"),
-                       F.sum(cents * cents).alias("_s2")))
+def group_moments(df: DataFrame, value: str, by: str, scale: int = 100) -> DataFrame:
+    """Per non-NULL ``by`` label: count, sum and sum of squares of ``value * scale``
+    as exact whole numbers (``value`` is a multiple of ``1 / scale``, cents here)."""
+    units = F.rint(F.col(value) * scale).cast(_WHOLE)
+    return (df.filter(F.col(by).isNotNull())
+              .groupBy(by)
+              .agg(F.count(F.lit(1)).cast(_WHOLE).alias("_n"),
+                   F.sum(units).alias("_s1"),
+                   F.sum(units * units).alias("_s2")))
+
+
+def group_zscore(df: DataFrame, value: str, by: str, out: str = "zscore", digits: int = 3,
+                 scale: int = 100) -> DataFrame:
+    """``out = round((value - mean) / population sd, digits)`` within each ``by`` label.
+
+    The moments are exact (``group_moments``), so the score does not depend on
+    summation order; the small per-label aggregate is joined back by a
+    size-checked broadcast. NULL for a NULL label or a label whose values are
+    all equal.
+    """
+    units = F.rint(F.col(value) * scale).cast(_WHOLE)
+    joined = join_small_side(df, group_moments(df, value, by, scale), by, "left")
+    numer = (F.col("_n") * units - F.col("_s1")).cast("double")
+    spread = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    z = F.when(spread > 0, numer / F.sqrt(spread))
+    return joined.withColumn(out, round_even(z, digits)).drop("_n", "_s1", "_s2")
 
 
 def role_payout_zscore(scored: DataFrame) -> DataFrame:
-    """``zscore = r3((payout - mean) / population sd)`` within the role label.
+    """``zscore = r3((payout - mean) / population sd)`` within the role label."""
+    return group_zscore(scored, "payout", "role").select(*FACT, "payout", "zscore")
+
+
+def period_change(df: DataFrame, value: str, key: str, order, prev: str, change: str,
+                  digits: int = 3) -> DataFrame:
+    """Previous row's ``value`` within ``key`` in the given order, and the
+    relative change ``round((value - prev) / prev, digits)``.
 
-    NULL for a NULL role or a role whose payouts are all equal.
+    Rows without a key get no previous; the change is NULL when the previous
+    value is NULL or zero. Gaps in the order are not filled.
     """
-    stats = role_payout_stats(scored)
-    cents = F.rint(F.col("payout") * 100).cast(_WHOLE)
-    joined = join_small_side(scored, stats, "role", "left")
-    numer = (F.col("_n") * cents - F.col("_s1")).cast("double")
-    spread = (F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
-    z = F.when(spread > 0, numer / F.sqrt(spread))
-    return joined.select(*FACT, "payout", round_even(z, 3).alias("zscore"))
+    w = Window.partitionBy(key).orderBy(*order)
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(prev, F.lag(value).over(w))
+    unkeyed = df.filter(F.col(key).isNull()).withColumn(prev, F.lit(None).cast("double"))
+    both = keyed.unionByName(unkeyed)
+    ratio = F.try_divide(F.col(value) - F.col(prev), F.col(prev))
+    return both.withColumn(change, round_even(ratio, digits))
 
 
 def payout_change(scored: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
@@ -71,12 +96,7 @@ def payout_change(scored: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> Data
     """
     order = [F.coalesce(month_number("month", rules.months), F.lit(len(rules.months) + 1)).asc(),
              *[F.col(c).asc_nulls_first() for c in ("month", "payout", "target", "name", "region", "role")]]
-    w = Window.partitionBy("emp_id").orderBy(*order)
-    keyed = scored.filter(F.col("emp_id").isNotNull()).withColumn("prev_payout", F.lag("payout").over(w))
-    unkeyed = scored.filter(F.col("emp_id").isNull()).withColumn("prev_payout", F.lit(None).cast("double"))
-    both = keyed.unionByName(unkeyed)
-    change = round_even(F.try_divide(F.col("payout") - F.col("prev_payout"), F.col("prev_payout")), 3)
-    return both.withColumn("mom_change", change)
+    return period_change(scored, "payout", "emp_id", order, "prev_payout", "mom_change")
 
 
 def _label(threshold: float) -> str:
