@@ -75,51 +75,70 @@ def _weighted(cond: Column) -> Column:
 
 # ------------------------------------------------------- validation checks
 
+def missing_cells(df: DataFrame, dataset: str, columns) -> DataFrame:
+    """Missing cells of one table per column (NaN counts as missing), with the
+    columns that have none left out. One narrow aggregate, no shuffle."""
+    counts = df.agg(*[F.count_if(_missing(c)).cast("long").alias(c) for c in columns])
+    stacked = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
+                 F.col(c).alias("n_missing")) for c in columns])))
+    return stacked.filter(F.col("n_missing") > 0)
+
+
+def repeated_rows(df: DataFrame, dataset: str, columns) -> DataFrame:
+    """One row: the rows of a table beyond the first among rows equal in ``columns``."""
+    return (row_profile(df, columns)
+            .agg(_weighted(F.lit(True)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+            .select(F.lit(dataset).alias("dataset"),
+                    (F.col("_rows") - F.col("_distinct")).cast("long").alias("n_duplicates")))
+
+
+def first_repeated_rows(df: DataFrame, columns, order: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows (by ``order``) that have a twin in ``columns``,
+    originals included, with ``seq`` 1 ... n.
+
+    The grouped count also records each group's first position. Only the
+    ``n`` repeated groups that start earliest can hold the first ``n`` repeated
+    rows (any other group starts after ``n`` repeated rows already seen), so a
+    bounded top-``n`` of groups is broadcast and the table is filtered against
+    it, with no shuffle of the rows themselves.
+    """
+    groups = (df.groupBy(*columns)
+                .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"))
+                .filter(F.col("_n") > 1)
+                .orderBy(F.col("_first").asc()).limit(n)
+                .drop("_n", "_first"))
+    rows = join_null_safe(df, F.broadcast(groups), list(columns), "left_semi")
+    first = rows.orderBy(F.col(order).asc()).limit(n)
+    return first.withColumn("seq", F.row_number().over(Window.orderBy(F.col(order).asc())).cast("long"))
+
+
+def key_violations(df: DataFrame, keys) -> DataFrame:
+    """Values of ``keys`` occurring in more than one row, with their count ``n``;
+    NULL key parts group together."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
+              .filter(F.col("n") > 1))
+
+
 def null_profile(t: RawTables) -> DataFrame:
     """Missing cells per table and business column; only columns with some."""
-    parts = []
-    for a in audited_tables(t):
-        counts = a.frame.agg(*[F.count_if(_missing(c)).cast("long").alias(c) for c in a.columns])
-        stacked = counts.select(F.inline(F.array(*[
-            F.struct(F.lit(a.dataset).alias("dataset"), F.lit(c).alias("column_name"),
-                     F.col(c).alias("n_missing")) for c in a.columns])))
-        parts.append(stacked)
-    return _union_all(parts).filter(F.col("n_missing") > 0)
+    return _union_all([missing_cells(a.frame, a.dataset, a.columns) for a in audited_tables(t)])
 
 
 def duplicate_counts(t: RawTables) -> DataFrame:
     """Rows beyond the first among rows equal in every business column."""
-    parts = [row_profile(a.frame, a.columns)
-             .agg(_weighted(F.lit(True)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-             .select(F.lit(a.dataset).alias("dataset"),
-                     (F.col("_rows") - F.col("_distinct")).cast("long").alias("n_duplicates"))
-             for a in audited_tables(t)]
-    return _union_all(parts)
+    return _union_all([repeated_rows(a.frame, a.dataset, a.columns) for a in audited_tables(t)])
 
 
 def duplicate_sample(t: RawTables, n: int = 10) -> DataFrame:
-    """The first ``n`` repeated rows of each table, originals included, in table order.
-
-    The row profile also records each group's first position. Only the ``n``
-    repeated groups that start earliest can hold the first ``n`` repeated rows
-    (any other group starts after ``n`` repeated rows already seen), so a
-    bounded top-``n`` of groups is broadcast and the table is filtered against
-    it, with no shuffle of the rows themselves.
-    """
+    """The first ``n`` repeated rows of each table, originals included, in table order."""
     parts = []
     for a in audited_tables(t, ordered=True):
-        groups = (a.frame.groupBy(*a.columns)
-                  .agg(F.count(F.lit(1)).alias("_n"), F.min(a.order).alias("_first"))
-                  .filter(F.col("_n") > 1)
-                  .orderBy(F.col("_first").asc()).limit(n)
-                  .drop("_n", "_first"))
-        rows = join_null_safe(a.frame, F.broadcast(groups), list(a.columns), "left_semi")
-        first = rows.orderBy(F.col(a.order).asc()).limit(n)
-        seq = F.row_number().over(Window.orderBy(F.col(a.order).asc())).cast("long")
+        first = first_repeated_rows(a.frame, a.columns, a.order, n)
         amount = {"monthly_sales": F.col("sales"), "monthly_targets": F.col("target")}.get(a.dataset)
         is_emp = a.dataset == "employees"
         parts.append(first.select(
-            F.lit(a.dataset).alias("dataset"), seq.alias("seq"), "emp_id",
+            F.lit(a.dataset).alias("dataset"), "seq", "emp_id",
             (F.col("name") if is_emp else F.lit(None).cast("string")).alias("name"),
             (F.col("region") if is_emp else F.lit(None).cast("string")).alias("region"),
             (F.col("role") if is_emp else F.lit(None).cast("string")).alias("role"),
@@ -265,12 +284,9 @@ def validation_actions(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> Data
 def primary_key_violations(t: RawTables) -> DataFrame:
     """Keys occurring in more than one row: employees by id, the monthly tables
     by (emp_id, month)."""
-    emp = (t.employees.groupBy("emp_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
-           .filter(F.col("n") > 1)
+    emp = (key_violations(t.employees, ["emp_id"])
            .select(F.lit("employees").alias("dataset"), "emp_id", F.lit(None).cast("string").alias("month"), "n"))
-    monthly = [df.groupBy("emp_id", "month").agg(F.count(F.lit(1)).cast("long").alias("n"))
-                 .filter(F.col("n") > 1)
-                 .select(F.lit(name).alias("dataset"), "emp_id", "month", "n")
+    monthly = [key_violations(df, ["emp_id", "month"]).select(F.lit(name).alias("dataset"), "emp_id", "month", "n")
                for name, df in (("monthly_sales", t.sales), ("monthly_targets", t.targets))]
     return _union_all([emp, *monthly])
 

@@ -191,3 +191,22 @@ def test_keep_first_is_idempotent_and_unique(spark):
     twice = clean_sales(once)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == 2
+
+
+def test_generic_audits_with_a_group_holding_a_third_of_rows(spark):
+    # made-up table: 100 identical copies, 190 distinct rows and 5 repeated pairs
+    data = [(i, "HOT", "Jan", 1.0) for i in range(0, 300, 3)]
+    data += [(i, f"K{i}", "Feb", float(i)) for i in range(1, 300, 3)]
+    data += [(i, f"K{i}", "Mar", None) for i in range(2, 300, 3)]
+    data += [(1000 + j, f"K{3 * j + 1}", "Feb", float(3 * j + 1)) for j in range(5)]
+    df = spark.createDataFrame(data, "pos long, emp_id string, month string, sales double").repartition(7)
+    cols = ["emp_id", "month", "sales"]
+    assert qa.repeated_rows(df, "t", cols).first().n_duplicates == 99 + 5
+    first = [(r.seq, r.pos) for r in qa.first_repeated_rows(df, cols, "pos", 10).collect()]
+    rows = sorted(data)
+    repeated = [r for r in rows if sum(1 for o in rows if o[1:] == r[1:]) > 1]
+    assert first == [(i + 1, r[0]) for i, r in enumerate(repeated[:10])]
+    hot = {tuple(r)[:2]: r.n for r in qa.key_violations(df, ["emp_id", "month"]).collect()}
+    assert hot[("HOT", "Jan")] == 100 and len(hot) == 6
+    missing = {r.column_name: r.n_missing for r in qa.missing_cells(df, "t", cols).collect()}
+    assert missing == {"sales": 100}
