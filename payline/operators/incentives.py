@@ -146,3 +146,22 @@ def approx_employees_paid_by_month(detail: DataFrame, rules: PayoutRules = DEFAU
                        money_even(zero_if_null(exact_sum("payout"))).alias("monthly_payout"),
                        F.approx_count_distinct("emp_id", rsd).cast("long").alias("employees_paid"))
                   .orderBy(*calendar_sort_keys("month", rules.months)))
+
+
+def payout_by_source_file(sales: DataFrame, targets: DataFrame, employees: DataFrame,
+                          rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
+    """Per inbound file: rows loaded, ledger rows paid from it and their payout.
+
+    Both sides are grouped by file first (one small row per file), so the
+    join that lines them up moves only those rows. Files with nothing paid
+    show zero.
+    """
+    loaded = sales.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows_loaded"))
+    facts = with_payout(with_bonus_tier(paid_facts(sales, targets, employees), rules))
+    paid = (facts.groupBy("source_file")
+                 .agg(F.count(F.lit(1)).cast("long").alias("rows_paid"),
+                      zero_if_null(exact_sum("payout")).alias("_p")))
+    return (loaded.join(paid, "source_file", "left")
+                  .select("source_file", "rows_loaded",
+                          F.coalesce("rows_paid", F.lit(0).cast("long")).alias("rows_paid"),
+                          money_even(zero_if_null(F.col("_p"))).alias("total_payout")))

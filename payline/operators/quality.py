@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import fixed, is_valid_month, month_number
-from payline.operators.cleaning import dedupe_keep_first
+from payline.operators.cleaning import clean_sales, dedupe_keep_first
 from payline.operators.joins import join_null_safe
 from payline.sources import schemas
 from payline.sources.tables import POSITION, RawTables
@@ -367,3 +367,15 @@ def submission_lag(sales: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> Data
     return sales.select("sale_id", "emp_id", "month", "submitted_at", "source_file",
                         F.when(n.isNotNull() & F.col("submitted_at").isNotNull(), lag).cast("long")
                          .alias("months_late"))
+
+
+def sales_without_target(sales: DataFrame, targets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Cleaned sales that no target matches, so they vanish from the ledger.
+
+    An anti join on (emp_id, month), NULL equal to NULL as in the ledger's own
+    join, then the employee attributes (NULL for orphans).
+    """
+    unmatched = join_null_safe(clean_sales(sales), targets.select("emp_id", "month"), ["emp_id", "month"],
+                               "left_anti")
+    emp = employees.select("emp_id", "name", "region", "role")
+    return join_null_safe(unmatched.select("sale_id", "emp_id", "month", "sales"), emp, ["emp_id"], "left")

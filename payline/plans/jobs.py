@@ -208,6 +208,18 @@ def submission_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.submission_lag(load_tables(spark, base_dir).sales)
 
 
+def sales_without_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned sales that no target matches."""
+    t = load_tables(spark, base_dir)
+    return qa.sales_without_target(t.sales, t.targets, t.employees)
+
+
+def payout_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows loaded, rows paid and payout per inbound file."""
+    t = load_tables(spark, base_dir)
+    return inc.payout_by_source_file(t.sales, t.targets, t.employees)
+
+
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.primary_key_violations(load_tables(spark, base_dir))
 
