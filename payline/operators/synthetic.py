@@ -3,7 +3,7 @@
 Generators build an employee master of any size and twelve months of targets
 and sales for it, as distributed jobs: ``spark.range`` numbers the employees
 and each employee row is exploded into its months, so no step grows with one
-partition or passes through the driver. Every draw is keyed by the row's
+partition or passes through the Spark driver. Every draw is keyed by the row's
 identity (``payline.functions.uniform``), so the same seed gives the same rows
 whatever the partitioning.
 
