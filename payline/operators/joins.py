@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.sources.workspace import ensure_checkpoint_dir
+from payline.sources.workspace import checkpointed
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
@@ -63,8 +63,7 @@ def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "left",
     shuffles both sides and adaptive execution splits skewed partitions of the
     large one.
     """
-    ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    small = checkpointed(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -19,15 +19,14 @@ from payline.config import ANOMALY_TYPE_LABELS, DEFAULT_RULES, PayoutRules
 from payline.functions import (
     calendar_sort_keys, compact_money_label, money_label, percent_label, signed_money_label,
 )
-from payline.sources.workspace import ensure_checkpoint_dir
+from payline.sources.workspace import checkpointed
 
 EMP = ("emp_id", "name", "region", "role")
 
 
 def with_position(df: DataFrame, order, name: str = "position") -> DataFrame:
     """Add ``name`` = 1 ... n in the order of ``order`` (a list of sort columns)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
                      .withColumn("_rid", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

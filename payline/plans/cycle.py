@@ -26,14 +26,13 @@ from payline.operators import quality as qa
 from payline.operators import reconciliation as rec
 from payline.sources.reports import read_report, write_report
 from payline.sources.tables import RawTables
-from payline.sources.workspace import ensure_checkpoint_dir
+from payline.sources.workspace import checkpointed
 
 
 def validation_sections(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> dict:
     """The summary, missing-value and duplicate sections all come from one
     small per-table count, materialised once, so each table is profiled once."""
-    ensure_checkpoint_dir(t.sales.sparkSession)
-    counts = qa.table_counts(t, rules).checkpoint(eager=True)
+    counts = checkpointed(qa.table_counts(t, rules))
     return {
         "summary": qa.summary_from_totals(qa.totals_from_counts(counts)),
         "missing_values": qa.missing_from_counts(counts),

@@ -115,7 +115,8 @@ def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ anomalies
 
 def role_payout_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anom.role_payout_zscore(anom.scored_facts(_ledger(load_tables(spark, base_dir))))
+    t = load_tables(spark, base_dir)
+    return anom.role_payout_zscore(anom.scored_facts(_stored_ledger(spark, base_dir, t)))
 
 
 def payout_change(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def payout_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payout_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    scored = anom.scored_facts(_ledger(load_tables(spark, base_dir)))
+    t = load_tables(spark, base_dir)
+    scored = anom.scored_facts(_stored_ledger(spark, base_dir, t))
     return anom.payout_outliers(anom.role_payout_zscore(scored))
 
 

@@ -11,7 +11,8 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +45,19 @@ def run_folder(spark: SparkSession, job: str, source: str = "") -> str:
     """A new folder for one run of ``job``; nothing there is ever deleted."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:10] if source else "adhoc"
     return f"{shared_root(spark)}/payline/{job}/{tag}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as a reliable checkpoint, lineage cut.
+
+    Spark writes a reliable checkpoint by running the plan a second time
+    unless the data is persisted, so the frame is persisted while the
+    checkpoint is written and released afterwards; later reads come from the
+    checkpoint files, which survive the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
