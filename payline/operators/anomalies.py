@@ -117,7 +117,8 @@ def payout_outliers(zscored: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> D
 def mom_spikes(changed: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
     """Facts whose payout rose more than 150% over the previous one (rises only).
 
-    The message keeps its doubled percent signs, as the original reports do.
+    The message text, doubled percent signs included, is fixed: consumers of
+    the anomaly list match on it.
     """
     pct = _label(rules.spike_threshold * 100)
     detail = F.concat(F.lit("Month-over-Month jump = +"), fixed(F.col("mom_change") * 100, 1),
