@@ -6,8 +6,8 @@ on all sales, otherwise the base rate; a missing target is a miss.
 
 Summaries group the ledger with partial (map-side) aggregation. Money totals
 are exact decimal sums rounded once. Rows whose group key is NULL leave a
-summary; each summary filters on its own keys, so
-grand totals over all facts can exceed the sum of the groups.
+summary; each summary filters on its own keys, so grand totals over all facts
+can exceed the sum of the groups.
 """
 
 from __future__ import annotations
