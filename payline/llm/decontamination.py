@@ -250,14 +250,14 @@ def decontaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     clean = docs.join(out, docs[key].eqNullSafe(out["hit_id"]), "left_anti")
     if max_coverage <= 0:
         return clean
-    cut = hits.where(F.col("coverage") <= max_coverage).select(F.col("hit_id").alias("cut_id"), "spans")
+    cut = hits.where(F.col("coverage") <= max_coverage).select(F.col("hit_id").alias("cut_id"), F.col("spans").alias("cut_spans"))
     body = F.encode(clean[text], "UTF-8")
-    ends = F.concat(F.array(F.lit(0).cast("long")), cut["spans"]["stop_byte"])
-    begins = F.concat(cut["spans"]["begin_byte"], F.array(F.octet_length(clean[text]).cast("long")))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("cut_spans.stop_byte"))
+    begins = F.concat(F.col("cut_spans.begin_byte"), F.array(F.octet_length(clean[text]).cast("long")))
     kept = F.array_join(F.transform(F.arrays_zip(ends.alias("a"), begins.alias("b")), lambda x: F.decode(
         F.substring(body, x["a"].cast("int") + 1, (x["b"] - x["a"]).cast("int")), "UTF-8")), "")
-    return clean.join(cut, clean[key].eqNullSafe(cut["cut_id"]), "left").select(
-        *(F.when(cut["cut_id"].isNull(), clean[c]).otherwise(kept).alias(c) if c == text else clean[c]
+    return clean.join(cut, clean[key].eqNullSafe(F.col("cut_id")), "left").select(
+        *(F.when(F.col("cut_id").isNull(), clean[c]).otherwise(kept).alias(c) if c == text else clean[c]
           for c in docs.columns))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.llm import (decontamination, exact_dedup, language_model, licenses, main_text, near_dedup, personal_data, pieces,
-                         toxicity)
+                         repeats, toxicity)
 from payline.sources.tables import table_path
 
 
@@ -94,3 +94,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _share("doc_id", 10) == 0
     scored = language_model.score_documents(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that occur twice are cut."""
+    cut = repeats.without_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

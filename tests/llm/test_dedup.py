@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from payline.llm import exact_dedup, near_dedup
+from payline.llm import exact_dedup, near_dedup, repeats
 from payline.llm.components import connected_components
 from tests.llm.conftest import ODD_TEXTS, rows
 
@@ -106,3 +106,36 @@ def test_components_of_chains_and_stars(spark, scratch):
     found = connected_components(spark.createDataFrame(links, "a long, b long"), f"{scratch}/cc").collect()
     assert {r.id: r.component for r in found} == (
         {k: 100 for k in range(100, 161)} | {k: 5 for k in [5, *range(200, 260)]} | {7: 7})
+
+
+def bytes_repeated(texts, length=200):
+    """Covered bytes per text, by counting every string of ``length`` bytes."""
+    data = {i: (t or "").encode() for i, t in texts}
+    count = defaultdict(int)
+    for d in data.values():
+        for k in range(len(d) - length + 1):
+            count[hash(d[k:k + length])] += 1
+    out = {}
+    for i, d in data.items():
+        kept, stop, spans = bytearray(), 0, 0
+        for k in range(len(d)):
+            if k + length <= len(d) and count[hash(d[k:k + length])] > 1:
+                spans += k > stop or not stop
+                stop = k + length
+            if k >= stop:
+                kept.append(d[k])
+        out[i] = (len(d), len(d) - len(kept), spans, bytes(kept))
+    return out
+
+
+def test_repeated_strings_are_cut(spark, table, odd_docs):
+    draw = random.Random(1)
+    noise = lambda n: "".join(draw.choice("abcdé ") for _ in range(n))
+    shared = noise(600)
+    # Made-up texts with parts of one passage, just long enough and just too short.
+    parts = [noise(50) + shared[a:b] + noise(70) for a, b in ((0, 400), (100, 320), (300, 600), (0, 150), (250, 450), (120, 300))]
+    made_up = spark.createDataFrame(list(enumerate([*parts, shared, shared, "ab" * 150, noise(199)])), "doc_id long, text string")
+    for docs in (made_up, odd_docs.where("length(text) < 50000 or text is null"), table("documents")):
+        expected = bytes_repeated([(r.doc_id, r.text) for r in docs.collect()])
+        found = rows(repeats.without_repeats(docs))
+        assert {i: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for i, r in found.items()} == expected
