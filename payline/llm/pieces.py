@@ -6,7 +6,7 @@ part of the piece that follows it. A character that no piece covers is written
 as its UTF-8 bytes, so decoding returns exactly the text that was encoded.
 
 No piece goes on past the end of a word, so words are split one by one and each
-task remembers the words it has seen.
+worker process remembers the words it has seen.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 #: Words that a task remembers at most before it starts afresh.
-MEMORY = 300_000
+MEMORY = 500_000
 #: How much worse than the worst piece a byte is.
 BYTE_PENALTY = 10.0
 
@@ -162,13 +162,25 @@ class Splitter(dict):
         return np.fromiter(chain.from_iterable(map(self.__getitem__, units)), np.int32)
 
 
+_splitters: dict[int, Splitter] = {}
+
+
+def _kept_splitter(number: int, splitter: Splitter) -> Splitter:
+    """The splitter that earlier tasks of this worker process have filled."""
+    if number not in _splitters:
+        _splitters.clear()
+        _splitters[number] = splitter
+    return _splitters[number]
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of a text column; null counts as empty."""
 
-    splitter = Splitter(vocabulary)
+    fresh, number = Splitter(vocabulary), hash(vocabulary)
 
     @F.arrow_udf("array<int>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        splitter = _kept_splitter(number, fresh)
         for texts in batches:
             ids = [splitter.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
