@@ -77,12 +77,11 @@ def period_change(df: DataFrame, value: str, key: str, order, prev: str, change:
     Rows without a key get no previous; the change is NULL when the previous
     value is NULL or zero. Gaps in the order are not filled.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    keyed = df.filter(F.col(key).isNotNull()).withColumn(prev, F.lag(value).over(w))
-    unkeyed = df.filter(F.col(key).isNull()).withColumn(prev, F.lit(None).cast("double"))
-    both = keyed.unionByName(unkeyed)
+    # Rows without a key need no order among themselves, so they are spread out.
+    w = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(value))).orderBy(*order)
+    found = df.withColumn(prev, F.when(F.col(key).isNotNull(), F.lag(value).over(w)))
     ratio = F.try_divide(F.col(value) - F.col(prev), F.col(prev))
-    return both.withColumn(change, round_even(ratio, digits))
+    return found.withColumn(change, round_even(ratio, digits))
 
 
 def payout_change(scored: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:

@@ -127,24 +127,29 @@ def incentive_kpis(detail: DataFrame, employees: DataFrame, rules: PayoutRules =
     return one_row_join(facts, staff).withColumn("months_analyzed", F.lit(rules.months_analyzed).cast("long"))
 
 
-def approx_headcount_by_region(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _sketched_count(column: str):
+    """Distinct count from a HyperLogLog sketch of 2^14 registers, whose standard
+    error is below 1%; a group without values has none."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14)))
+
+
+def approx_headcount_by_region(detail: DataFrame) -> DataFrame:
     """Region totals with a HyperLogLog count of employees: one small sketch per
     group and task crosses the network instead of every distinct id."""
     return (detail.filter(F.col("region").isNotNull())
                   .groupBy("region")
-                  .agg(F.approx_count_distinct("emp_id", rsd).cast("long").alias("headcount"),
+                  .agg(_sketched_count("emp_id").cast("long").alias("headcount"),
                        money_even(zero_if_null(exact_sum("sales"))).alias("total_sales"),
                        money_even(zero_if_null(exact_sum("payout"))).alias("total_payout")))
 
 
-def approx_employees_paid_by_month(detail: DataFrame, rules: PayoutRules = DEFAULT_RULES,
-                                   rsd: float = 0.01) -> DataFrame:
+def approx_employees_paid_by_month(detail: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
     """Monthly trend with a HyperLogLog count of employees paid."""
     return (detail.filter(F.col("month").isNotNull())
                   .groupBy("month")
                   .agg(money_even(zero_if_null(exact_sum("sales"))).alias("monthly_sales"),
                        money_even(zero_if_null(exact_sum("payout"))).alias("monthly_payout"),
-                       F.approx_count_distinct("emp_id", rsd).cast("long").alias("employees_paid"))
+                       _sketched_count("emp_id").cast("long").alias("employees_paid"))
                   .orderBy(*calendar_sort_keys("month", rules.months)))
 
 

@@ -1,4 +1,3 @@
 -- First-loaded row per employee and month (DuckDB).
--- include: sales_in
-SELECT sale_id, emp_id, month, sales, submitted_at, source_file FROM sales_in
+SELECT sale_id, emp_id, month, sales, submitted_at, source_file FROM monthly_sales
 QUALIFY row_number() OVER (PARTITION BY emp_id, month ORDER BY sale_id) = 1

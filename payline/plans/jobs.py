@@ -18,6 +18,7 @@ from payline.operators import quality as qa
 from payline.operators import ranking as rank
 from payline.operators import reconciliation as rec
 from payline.operators import synthetic as syn
+from payline.operators import timeliness
 from payline.operators.cleaning import clean_sales as _clean_sales
 from payline.operators.cleaning import dedupe_keep_first as _dedupe_keep_first
 from payline.operators.cleaning import drop_missing, drop_negative
@@ -184,8 +185,13 @@ def invalid_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.invalid_roles(load_tables(spark, base_dir).employees)
 
 
+def _delivered_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with their amounts as stored: a NaN stays a NaN."""
+    return read_sales_as_delivered(spark, table_path(base_dir, "monthly_sales"))
+
+
 def invalid_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    return qa.invalid_months(load_tables(spark, base_dir).sales)
+    return qa.invalid_months(_delivered_sales(spark, base_dir))
 
 
 def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,7 +247,7 @@ def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ cleaning, joins
 
 def dedupe_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dedupe_keep_first(load_tables(spark, base_dir).sales).select(*SALES_OUT)
+    return _dedupe_keep_first(_delivered_sales(spark, base_dir), order_by="sale_id").select(*SALES_OUT)
 
 
 def drop_missing_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,7 +275,7 @@ def enrich_employees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return _join_strict(t.sales, t.targets, t.employees).select(
+    return _join_strict(_delivered_sales(spark, base_dir), t.targets, t.employees).select(
         "sale_id", "emp_id", "month", "sales", "target", "name", "region", "role")
 
 
@@ -452,3 +458,15 @@ def inject_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 def inject_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales plus one copy of each row with sale_id % 500 = 1."""
     return syn.inject_duplicates(_raw_sales(spark, base_dir), F.col("sale_id") % 500 == 1)
+
+
+def target_coverage_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of employee-months with a sale but no target, by region and month."""
+    t = load_tables(spark, base_dir)
+    return timeliness.target_coverage_by_region(t.sales, t.targets, t.employees)
+
+
+def late_submission_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payouts of three years for figures submitted more than one month late."""
+    sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
+    return timeliness.late_submission_payouts(sales, targets, load_tables(spark, base_dir).employees)
