@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 #: Words that a task remembers at most before it starts afresh.
-MEMORY = 500_000
+MEMORY = 150_000
 #: How much worse than the worst piece a byte is.
 BYTE_PENALTY = 10.0
 
