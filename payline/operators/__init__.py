@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators of the commission system.
 
-Operators are lazy: none triggers a Spark action. Each module covers one
+Operators are lazy, except for those that count a small side or number rows of a
+whole table; their docstrings say so. Each module covers one
 concern: cleaning, joins, incentives, reconciliation, quality, anomalies,
 ranking and report views, and synthetic data.
 """
