@@ -61,16 +61,18 @@ def _all_present(cols) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def incentives_by_employee(detail: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
-    """Annual totals per employee; the annual tier compares the exact totals."""
+def incentives_by_employee(detail: DataFrame, rules: PayoutRules = DEFAULT_RULES, period=()) -> DataFrame:
+    """Annual totals per employee; the annual tier compares the exact totals.
+
+    A ledger of several years names its year column in ``period``."""
     g = (detail.filter(_all_present(EMP))
-               .groupBy(*EMP)
+               .groupBy(*EMP, *period)
                .agg(zero_if_null(exact_sum("sales")).alias("_s"),
                     zero_if_null(exact_sum("target")).alias("_t"),
                     zero_if_null(exact_sum("payout")).alias("_p"),
                     F.count_if(F.col("hit_target")).cast("long").alias("months_above")))
     return g.select(
-        *EMP,
+        *EMP, *period,
         money_even("_s").alias("total_sales"),
         money_even("_t").alias("total_target"),
         money_even("_p").alias("total_payout"),

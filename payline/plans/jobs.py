@@ -17,6 +17,7 @@ from payline.operators import incentives as inc
 from payline.operators import quality as qa
 from payline.operators import ranking as rank
 from payline.operators import reconciliation as rec
+from payline.operators import settlements
 from payline.operators import synthetic as syn
 from payline.operators import timeliness
 from payline.operators.cleaning import clean_sales as _clean_sales
@@ -470,3 +471,30 @@ def late_submission_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payouts of three years for figures submitted more than one month late."""
     sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
     return timeliness.late_submission_payouts(sales, targets, load_tables(spark, base_dir).employees)
+
+
+def compare_commission_plans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost of nine plans: bonus rates of 8, 10 and 12% from 90, 100 and 110% of target."""
+    t = load_tables(spark, base_dir)
+    return settlements.compare_commission_plans(inc.paid_facts(t.sales, t.targets, t.employees))
+
+
+def repeated_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employee-months paid more than once because a target or employee record is repeated."""
+    t = load_tables(spark, base_dir)
+    return settlements.repeated_payments(t.sales, t.targets, t.employees)
+
+
+def settle_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What corrected figures still owe or were overpaid."""
+    t = load_tables(spark, base_dir)
+    return settlements.settle_corrections(t.sales, t.targets)
+
+
+def multi_year_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger of all years; return annual totals beside the year before."""
+    sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
+    ledger = settlements.multi_year_ledger(sales, targets, load_tables(spark, base_dir).employees)
+    path = run_folder(spark, "multi_year_ledger", base_dir)
+    ledger.write.parquet(path)
+    return settlements.multi_year_payouts(spark.read.schema(ledger.schema).parquet(path))
