@@ -327,14 +327,19 @@ def check_violations(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFr
     return _union_all([emp, sal, tgt]).select("dataset", "rule", "sale_id", "emp_id", "month")
 
 
+def _with_unknown_employee(df: DataFrame, employees: DataFrame) -> DataFrame:
+    """Rows whose id the master lacks. The ids are compared first, each once, so
+    an account with many rows is one row in the comparison."""
+    unknown = (df.select("emp_id").where(F.col("emp_id").isNotNull()).distinct()
+               .join(employees.select("emp_id"), "emp_id", "left_anti"))
+    return df.join(unknown, "emp_id", "left_semi")
+
+
 def foreign_key_violations(t: RawTables) -> DataFrame:
     """Sales and target rows whose non-NULL emp_id is not in the master (exact text)."""
-    ids = t.employees.select("emp_id").distinct()
-    sal = (t.sales.filter(F.col("emp_id").isNotNull()).join(ids, "emp_id", "left_anti")
-           .select(F.lit("monthly_sales").alias("dataset"), "sale_id", "emp_id", "month"))
-    tgt = (t.targets.filter(F.col("emp_id").isNotNull()).join(ids, "emp_id", "left_anti")
-           .select(F.lit("monthly_targets").alias("dataset"), F.lit(None).cast("long").alias("sale_id"),
-                   "emp_id", "month"))
+    sal = _with_unknown_employee(t.sales, t.employees).select(F.lit("monthly_sales").alias("dataset"), "sale_id", "emp_id", "month")
+    tgt = _with_unknown_employee(t.targets, t.employees).select(
+        F.lit("monthly_targets").alias("dataset"), F.lit(None).cast("long").alias("sale_id"), "emp_id", "month")
     return sal.unionByName(tgt)
 
 

@@ -325,35 +325,35 @@ def anomaly_display_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL reports
 
 def sql_incentive_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.incentive_view(spark, load_tables(spark, base_dir))
+    return views.incentive_view(load_tables(spark, base_dir))
 
 
 def sql_reconciliation_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.reconciliation_view(spark, load_tables(spark, base_dir))
+    return views.reconciliation_view(load_tables(spark, base_dir))
 
 
 def sql_employee_payout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_employee_payout")
+    return views.employee_payout(load_tables(spark, base_dir))
 
 
 def sql_region_payout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_region_payout")
+    return views.region_payout(load_tables(spark, base_dir))
 
 
 def sql_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_monthly_trend")
+    return views.monthly_trend(load_tables(spark, base_dir))
 
 
 def sql_top_performers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_top_performers")
+    return views.top_performers(load_tables(spark, base_dir))
 
 
 def sql_employee_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_employee_reconciliation")
+    return views.employee_reconciliation(load_tables(spark, base_dir))
 
 
 def sql_monthly_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views.report(spark, load_tables(spark, base_dir), "sql_monthly_reconciliation")
+    return views.monthly_reconciliation(load_tables(spark, base_dir))
 
 
 # ------------------------------------------------- stages that write reports

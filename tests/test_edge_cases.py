@@ -50,14 +50,14 @@ def test_zero_variance_is_underpaid_but_counted_exact(spark):
 def test_rounding_tie_goes_to_even_in_ledger_and_away_in_sql(spark):
     t = make_tables(spark, AE, [("E1", "Jan", 2.5)], [("E1", "Jan", 10.0)])
     assert one(ledger(t)).payout == 0.12
-    assert one(views.incentive_view(spark, t)).payout == 0.13
+    assert one(views.incentive_view(t)).payout == 0.13
 
 
 def test_annual_tier_against_true_mean(spark):
     t = make_tables(spark, AE, [("E1", "Jan", 300.0), ("E1", "Feb", 50.0)],
                     [("E1", "Jan", 100.0), ("E1", "Feb", 100.0)])
     assert one(inc.incentives_by_employee(ledger(t))).avg_bonus_pct == 10.0
-    assert one(views.report(spark, t, "sql_employee_payout")).avg_bonus_pct == 7.5
+    assert one(views.employee_payout(t)).avg_bonus_pct == 7.5
 
 
 def test_nan_amount_is_missing_and_never_paid(spark):
@@ -77,7 +77,7 @@ def test_bad_first_submission_blocks_a_later_valid_one(spark):
 def test_conflicting_resubmission_keeps_the_first_in_ledger_both_in_sql(spark):
     t = make_tables(spark, AE, [("E1", "Jan", 100.0), ("E1", "Jan", 200.0)], [("E1", "Jan", 1000.0)])
     assert [r.sales for r in clean_sales(t.sales).collect()] == [100.0]
-    assert sorted(r.sales for r in views.incentive_view(spark, t).collect()) == [100.0, 200.0]
+    assert sorted(r.sales for r in views.incentive_view(t).collect()) == [100.0, 200.0]
 
 
 def test_null_region_is_missing_and_invalid_and_leaves_region_groups(spark):
@@ -99,7 +99,7 @@ def test_orphan_sale_counts_in_months_and_kpis_not_in_employees(spark):
     recon = rec.reconciliation_detail(detail)
     assert one(rec.reconciliation_by_month(recon)).total_actual == 10.0
     assert rec.reconciliation_by_employee(recon).count() == 0
-    assert views.incentive_view(spark, t).count() == 0
+    assert views.incentive_view(t).count() == 0
 
 
 def test_null_month_pairs_in_ledger_not_in_strict_join(spark):

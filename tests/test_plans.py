@@ -39,3 +39,17 @@ def test_scans_read_only_needed_columns(spark):
     assert "IsNotNull(emp_id)" in text and "IsNotNull(month)" in text
     read_schema = text.split("ReadSchema:")[1].split("\n")[0]
     assert "submitted_at" not in read_schema and "source_file" not in read_schema
+
+
+@pytest.mark.parametrize("name", ["sql_employee_payout", "sql_region_payout", "sql_top_performers", "sql_employee_reconciliation"])
+def test_reports_join_employees_to_sums_not_to_sales(spark, name):
+    """One account with most of the sales is a single row once employees are joined."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    joins = [k for k, line in enumerate(lines) if "Join Inner" in line]
+    assert len(joins) == 2
+    assert any("Aggregate [emp_id" in line for line in lines[joins[0]:joins[1]])
