@@ -14,11 +14,13 @@ statistics are a small grouped aggregate joined back by broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from payline.config import DEFAULT_RULES, PayoutRules
+from payline.config import ANOMALY_TYPE_LABELS, DEFAULT_RULES, PayoutRules
 from payline.functions import fixed, grouped_whole, month_number, round_even
 from payline.operators.joins import attach_employees_exact, join_small_side
 from payline.operators.quality import negative_sales
@@ -171,6 +173,12 @@ def all_anomalies(facts: DataFrame, sales: DataFrame, employees: DataFrame,
     return out.select(*ANOMALY_COLUMNS)
 
 
+def in_list_order(anomalies: DataFrame) -> DataFrame:
+    """A stored anomaly list by type, in the order of ``all_anomalies``: files are
+    read back in any order, so each type is read in turn."""
+    return reduce(DataFrame.unionByName, [anomalies.where(F.col("anomaly_type") == kind) for kind in ANOMALY_TYPE_LABELS])
+
+
 def anomaly_summary(anomalies: DataFrame) -> DataFrame:
     """Counts by type and severity, zeros included."""
     t, s = F.col("anomaly_type"), F.col("severity")

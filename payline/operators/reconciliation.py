@@ -51,6 +51,11 @@ def reconciliation_detail(facts: DataFrame, rules: PayoutRules = DEFAULT_RULES)
              .select(*FACT, "actual_payout", "expected_payout", "variance", "variance_pct"))
 
 
+def largest_variance_first(by_employee: DataFrame) -> DataFrame:
+    """The order of the employee section; files are read back in any order."""
+    return by_employee.orderBy(F.abs("total_variance").desc(), *[F.col(c).asc() for c in EMP])
+
+
 def reconciliation_by_employee(recon: DataFrame) -> DataFrame:
     """Totals per employee with status; largest absolute variance first.
 
@@ -65,7 +70,7 @@ def reconciliation_by_employee(recon: DataFrame) -> DataFrame:
     return (g.withColumn("variance_pct",
                          round_even(F.try_divide(F.col("total_variance"), F.col("total_expected_payout")) * 100.0, 1))
              .withColumn("status", F.when(F.col("total_variance") > 0, F.lit("OVERPAID")).otherwise(F.lit("UNDERPAID")))
-             .orderBy(F.abs("total_variance").desc(), *[F.col(c).asc() for c in EMP]))
+             .transform(largest_variance_first))
 
 
 def reconciliation_by_month(recon: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:

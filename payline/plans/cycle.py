@@ -6,10 +6,8 @@ back, so the clean-and-join work runs once per cycle and lineage is cut at a
 table that survives the loss of any executor. Failed validation does not stop
 the later stages.
 
-Layout of an output folder::
-
-    validation/<section>/      incentives/<section>/      ledger/
-    reconciliation/<section>/  anomalies/<section>/
+An output folder holds ``ledger/`` and one report each in ``validation/``,
+``incentives/``, ``reconciliation/`` and ``anomalies/``.
 """
 
 from __future__ import annotations
@@ -89,10 +87,10 @@ def reconciliation_sections(ledger: DataFrame, rules: PayoutRules = DEFAULT_RULE
 
 
 def reconcile_payouts(ledger: DataFrame, out_dir: str, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
-    """Write the reconciliation report; return its employee section as stored."""
+    """Write the reconciliation report; return its employee section, largest variance first."""
     stored = write_report(reconciliation_sections(ledger, rules), f"{out_dir}/reconciliation",
                           bounded={"summary", "by_month"})
-    return stored["by_employee"]
+    return rec.largest_variance_first(stored["by_employee"])
 
 
 def anomaly_sections(ledger: DataFrame, sales: DataFrame, employees: DataFrame,
@@ -104,10 +102,10 @@ def anomaly_sections(ledger: DataFrame, sales: DataFrame, employees: DataFrame,
 
 def detect_anomalies(ledger: DataFrame, t: RawTables, out_dir: str,
                      rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
-    """Write the anomalies report; return the stored list."""
+    """Write the anomalies report; return the stored list in its order."""
     stored = write_report(anomaly_sections(ledger, t.sales, t.employees, rules), f"{out_dir}/anomalies",
                           bounded={"summary"})
-    return stored["anomalies"]
+    return anom.in_list_order(stored["anomalies"])
 
 
 def run_payout_cycle(spark: SparkSession, t: RawTables, out_dir: str,

@@ -416,7 +416,7 @@ def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "saved_reports", base_dir)
     t = load_tables(spark, base_dir)
     cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), folder)
-    return read_report(spark, f"{folder}/reconciliation")["by_employee"]
+    return rec.largest_variance_first(read_report(spark, f"{folder}/reconciliation")["by_employee"])
 
 
 # ------------------------------------------------------------ synthetic data

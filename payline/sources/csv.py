@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from payline.sources import schemas
-from payline.sources.tables import RawTables, ingest_sales, nan_to_null, text_position
+from payline.sources.tables import POSITION, RawTables, ingest_sales, nan_to_null, text_position
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Read-side NULL marker: never produced by the writer, so only an empty
@@ -55,48 +55,55 @@ def read_employees_csv(spark: SparkSession, path: str, with_position: bool = Fal
     return read_csv(spark, path, schemas.EMPLOYEES).select(*schemas.EMPLOYEES.names, *extra)
 
 
-def read_targets_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
-    extra = [text_position()] if with_position else []
-    return (read_csv(spark, path, schemas.TARGETS)
-            .select("emp_id", "month", nan_to_null("target").alias("target"), *extra))
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, missing=()) -> DataFrame:
+    """Typed rows of a CSV folder, none left out.
 
+    The file is read as text and every field is converted with ``try_cast``. A
+    field that is present but does not convert (an amount such as ``12O.00``) comes
+    out NULL and sets ``unreadable``; ``raw_record`` has the row's fields as text
+    and ``csv_file`` the file. Deciding this from the text makes it independent of
+    which columns a query reads. Fields that are exactly one of ``missing`` are NULL.
+    """
+    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    text = spark.read.schema(text_schema).options(**READ_OPTIONS).csv(path).select(
+        F.struct(*schema.names).alias("cells"), F.col("_metadata.file_path").alias("csv_file"), text_position())
+    present = {f.name: F.when(~F.col("cells")[f.name].isin(*missing), F.col("cells")[f.name]) if missing
+               else F.col("cells")[f.name] for f in schema.fields}
+    typed = {f.name: present[f.name].try_cast(f.dataType) for f in schema.fields}
+    unreadable = reduce(lambda a, b: a | b, [present[c].isNotNull() & typed[c].isNull() for c in schema.names])
+    return text.select(*[typed[c].alias(c) for c in schema.names], unreadable.alias("unreadable"), "csv_file",
+                       F.to_json("cells").alias("raw_record"), POSITION)
+
+
+def read_targets_csv(spark: SparkSession, path: str, with_position: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Targets and, kept aside, rows with an unreadable amount: paying those as
+    if they had no target would pay the base rate."""
+    rows = read_typed_csv(spark, path, schemas.TARGETS)
+    good = rows.where(~F.col("unreadable")).select(
+        "emp_id", "month", nan_to_null("target").alias("target"), *([POSITION] if with_position else []))
+    return good, rows.where("unreadable").select("csv_file", "raw_record")
 
-def load_tables_csv(spark: SparkSession, base_dir: str) -> RawTables:
-    """The three raw tables from one CSV folder each, as ``write_csv`` wrote them.
 
-    Rows of monthly_sales that do not parse are left out here; use
-    ``read_sales_csv`` to get them as rejects.
-    """
+def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Sales rows and, kept aside, rows with an unreadable field."""
+    rows = read_typed_csv(spark, path, schemas.SALES)
+    return (ingest_sales(rows.where(~F.col("unreadable")).select(*schemas.SALES.names)),
+            rows.where("unreadable").select("source_file", "csv_file", "raw_record"))
+
+
+def load_tables_csv(spark: SparkSession, base_dir: str) -> tuple[RawTables, DataFrame]:
+    """The three raw tables from one CSV folder each, as ``write_csv`` wrote them,
+    and the rows left out because a field was unreadable: ``dataset``,
+    ``csv_file`` and ``raw_record``. Employees are all text, so they have none."""
     base = base_dir.rstrip("/")
-    sales, _rejects = read_sales_csv(spark, f"{base}/monthly_sales")
+    sales, bad_sales = read_sales_csv(spark, f"{base}/monthly_sales")
+    targets, bad_targets = read_targets_csv(spark, f"{base}/monthly_targets")
+    rejects = [df.select(F.lit(name).alias("dataset"), "csv_file", "raw_record")
+               for name, df in (("monthly_sales", bad_sales), ("monthly_targets", bad_targets))]
     return RawTables(
         employees=read_employees_csv(spark, f"{base}/employees"),
         sales=sales,
-        targets=read_targets_csv(spark, f"{base}/monthly_targets"),
+        targets=targets,
         employees_in_order=read_employees_csv(spark, f"{base}/employees", with_position=True),
-        targets_in_order=read_targets_csv(spark, f"{base}/monthly_targets", with_position=True),
-    )
-
-
-def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Sales rows and, kept aside, rows with an unreadable field.
-
-    The file is read as text and every field is converted with ``try_cast``;
-    a row with a field that is present but does not convert (an amount such as
-    ``12O.00``) is not given a NULL but goes to the rejects, with its fields as
-    text, its ``source_file`` and the CSV file it came from. Deciding this from
-    the text makes the split independent of which columns a query reads.
-    """
-    text_schema = StructType([StructField(f.name, StringType()) for f in schemas.SALES.fields])
-    text = (spark.read.schema(text_schema).options(**READ_OPTIONS).csv(path)
-            .withColumn("_file", F.col("_metadata.file_path")))
-    typed = text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.SALES.fields],
-                        *[F.col(f.name).alias(f"_text_{f.name}") for f in schemas.SALES.fields], "_file")
-    unreadable = reduce(lambda a, b: a | b, [
-        F.col(f"_text_{f.name}").isNotNull() & F.col(f.name).isNull() for f in schemas.SALES.fields])
-    good = ingest_sales(typed.filter(~unreadable).select(*schemas.SALES.names))
-    rejects = typed.filter(unreadable).select(
-        F.col("_text_source_file").alias("source_file"), F.col("_file").alias("csv_file"),
-        F.to_json(F.struct(*[F.col(f"_text_{f.name}").alias(f.name) for f in schemas.SALES.fields]))
-         .alias("raw_record"))
-    return good, rejects
+        targets_in_order=read_targets_csv(spark, f"{base}/monthly_targets", with_position=True)[0],
+    ), rejects[0].unionByName(rejects[1])

@@ -1,32 +1,39 @@
 """Reports as folders of JSON datasets, one per section, and reading them back.
 
-A report is written as ``<path>/<section>/`` (JSON lines, NULL fields kept
-as ``null``) plus ``<path>/_sections/``, which records each section's schema
-so that reading back never infers types. Sections of bounded size (summaries)
-are written as one file; row-level sections are written by every task in
-parallel, so no report is ever assembled on the Spark driver.
+Each writing of a report makes a new version, ``<path>/versions/<id>/<section>/``
+(JSON lines, NULL fields kept as ``null``). Once all sections are complete, one
+line in ``<path>/published/`` names the version and the schema of each section,
+so reading never infers types. Readers take the newest published version: a
+report changes as a whole, and a writing that stops halfway changes nothing.
+Older versions stay until the owner of the folder removes them.
+
+Sections of bounded size (summaries) are written as one file; row-level sections
+are written by every task in parallel, so no report is ever assembled on the
+Spark driver.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_INDEX = "_sections"
-_INDEX_SCHEMA = StructType([StructField("section", StringType()), StructField("schema", StringType())])
+_PUBLISHED = "published_at long, version string, sections array<struct<section: string, schema: string>>"
 
 
 def _write_section(name: str, df: DataFrame, base: str, bounded) -> DataFrame:
     out = df.coalesce(1) if name in bounded else df
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/{name}")
+    out.write.option("ignoreNullFields", "false").json(f"{base}/{name}")
     return df.sparkSession.read.schema(df.schema).json(f"{base}/{name}")
 
 
 def write_report(sections: dict, path: str, bounded=()) -> dict:
-    """Write every section of a report, each replacing its previous version.
+    """Write every section of a report, then publish them together.
 
     Independent sections are written as concurrent Spark jobs, so a report of
     many small sections costs about one job's latency rather than one per
@@ -34,7 +41,8 @@ def write_report(sections: dict, path: str, bounded=()) -> dict:
     written before it (for example a summary of a stored list); it then reads
     those back instead of recomputing them. Returns the sections as stored.
     """
-    base = path.rstrip("/")
+    version = uuid.uuid4().hex
+    base = f"{path.rstrip('/')}/versions/{version}"
     stored: dict = {}
     ready = {k: v for k, v in sections.items() if not callable(v)}
     later = {k: v for k, v in sections.items() if callable(v)}
@@ -46,14 +54,14 @@ def write_report(sections: dict, path: str, bounded=()) -> dict:
         stored[name] = _write_section(name, make(stored), base, bounded)
     if stored:
         spark = next(iter(stored.values())).sparkSession
-        index = [(name, stored[name].schema.json()) for name in sections]
-        spark.createDataFrame(index, _INDEX_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{base}/{_INDEX}")
+        line = (time.time_ns(), version, [(name, stored[name].schema.json()) for name in sections])
+        spark.createDataFrame([line], _PUBLISHED).coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/published")
     return {name: stored[name] for name in sections}
 
 
 def read_report(spark: SparkSession, path: str) -> dict:
-    """Every section of a written report as a DataFrame with its declared schema."""
+    """Every section of the newest published report as a DataFrame with its declared schema."""
     base = path.rstrip("/")
-    index = spark.read.schema(_INDEX_SCHEMA).json(f"{base}/{_INDEX}").collect()
-    return {row.section: spark.read.schema(StructType.fromJson(json.loads(row.schema))).json(f"{base}/{row.section}")
-            for row in index}
+    newest = spark.read.schema(_PUBLISHED).json(f"{base}/published").orderBy(F.desc("published_at")).first()
+    return {x.section: spark.read.schema(StructType.fromJson(json.loads(x.schema))).json(
+                f"{base}/versions/{newest.version}/{x.section}") for x in newest.sections}

@@ -2,13 +2,17 @@
 reports and row numbering."""
 
 import os
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
+from payline.config import ANOMALY_TYPE_LABELS
 from payline.operators.ranking import with_position
 from payline.plans import cycle, jobs
 from payline.sources import schemas
-from payline.sources.csv import read_employees_csv, read_sales_csv, read_targets_csv, write_csv
+from payline.sources.csv import load_tables_csv, read_employees_csv, read_sales_csv, read_targets_csv, write_csv
+from payline.sources.delivery import load_delivery
 from payline.sources.incentives_table import write_incentives_table
 from payline.sources.reports import read_report, write_report
 from payline.sources.tables import load_tables, read_employees, table_path
@@ -23,7 +27,8 @@ def test_employees_and_targets_round_trip_through_csv(spark, scratch):
     write_csv(emp, f"{scratch}/employees")
     write_csv(tgt, f"{scratch}/monthly_targets")
     emp_back = read_employees_csv(spark, f"{scratch}/employees")
-    tgt_back = read_targets_csv(spark, f"{scratch}/monthly_targets")
+    tgt_back, rejects = read_targets_csv(spark, f"{scratch}/monthly_targets")
+    assert rejects.count() == 0
     assert rows(emp_back.toPandas(), emp.columns) == rows(emp.toPandas(), emp.columns)
     want_tgt = tgt.withColumn("target", F.when(F.isnan("target"), None).otherwise(F.col("target")))
     assert rows(tgt_back.toPandas(), tgt.columns) == rows(want_tgt.toPandas(), tgt.columns)
@@ -71,11 +76,67 @@ def test_report_round_trip_keeps_nulls_and_text(spark, scratch):
     back = read_report(spark, f"{scratch}/r")
     assert sorted(back["rows"].collect()) == sorted(df.collect())
     assert back["total"].first().n == 2
-    text = "".join(open(os.path.join(dp, f)).read() for dp, _, fs in os.walk(f"{scratch}/r/rows")
+    text = "".join(open(os.path.join(dp, f)).read() for dp, _, fs in os.walk(f"{scratch}/r/versions")
                    for f in fs if f.endswith(".json"))
     assert '"a":null' in text
 
 
+def test_a_report_that_stops_halfway_leaves_the_old_one(spark, scratch):
+    old, new = (spark.range(n).select(F.col("id").alias("n")) for n in (2, 3))
+    write_report({"a": old, "b": old}, f"{scratch}/r")
+
+    def stops(stored):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        write_report({"a": new, "b": stops}, f"{scratch}/r")
+    assert {name: df.count() for name, df in read_report(spark, f"{scratch}/r").items()} == {"a": 2, "b": 2}
+    write_report({"a": new}, f"{scratch}/r")
+    assert {name: df.count() for name, df in read_report(spark, f"{scratch}/r").items()} == {"a": 3}
+
+
+def test_stored_sections_come_back_in_order(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        variances = [abs(r.total_variance) for r in jobs.reconcile_payouts(spark, scale_dir("sf0.001")).collect()]
+        kinds = [r.anomaly_type for r in jobs.detect_anomalies(spark, scale_dir("sf0.001")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert variances == sorted(variances, reverse=True) and len(variances) > 1
+    assert [k for k, _ in groupby(kinds)] == [k for k in ANOMALY_TYPE_LABELS if k in kinds]
+
+
+def test_delivered_files_spell_missing_values_and_set_unreadable_amounts_aside(spark, scratch):
+    # made-up delivery
+    files = {"employees": 'emp_id,name,region,role\nE1,"NA", NA,\nE2,"Ann\nB",null,AE\n',
+             "monthly_sales": "emp_id,month,sales\nE1,Jan,4120O\nE1,Jan,N/A\nE1,NA,5\n",
+             "monthly_targets": "emp_id,month,target\nE1,Jan,1.5\n"}
+    for name, text in files.items():
+        os.makedirs(f"{scratch}/in/{name}")
+        with open(f"{scratch}/in/{name}/part.csv", "w") as f:
+            f.write(text)
+    found = {tuple(r) for r in load_delivery(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert found == {
+        ("employees", "E1", None, " NA", None, None, None, "loaded"), ("employees", "E2", "Ann\nB", None, "AE", None, None, "loaded"),
+        ("monthly_sales", "E1", None, None, None, "Jan", None, "rejected"), ("monthly_sales", "E1", None, None, None, "Jan", None, "loaded"),
+        ("monthly_sales", "E1", None, None, None, None, 5.0, "loaded"), ("monthly_targets", "E1", None, None, None, "Jan", 1.5, "loaded")}
+    bad = spark.read.parquet(f"{scratch}/out/rejected").collect()
+    assert len(bad) == 1 and "4120O" in bad[0].raw_record and bad[0].csv_file.endswith("part.csv")
+    assert dict(map(tuple, spark.read.parquet(f"{scratch}/out/rejected_counts").collect())) == {"monthly_sales": 1, "monthly_targets": 0}
+
+
+def test_unreadable_targets_are_returned(spark, scratch):
+    base = scale_dir("sf0.001")
+    write_csv(read_employees(spark, table_path(base, "employees")), f"{scratch}/employees")
+    write_csv(spark.read.parquet(table_path(base, "monthly_sales")).select(*schemas.SALES.names), f"{scratch}/monthly_sales")
+    # made-up target with a letter in the amount
+    write_csv(spark.createDataFrame([("E1", "Jan", "12O.00"), ("E1", "Feb", "1.0")], "emp_id string, month string, target string"),
+              f"{scratch}/monthly_targets")
+    t, rejects = load_tables_csv(spark, scratch)
+    assert [tuple(r) for r in t.targets.collect()] == [("E1", "Feb", 1.0)]
+    assert [(r.dataset, "12O.00" in r.raw_record) for r in rejects.collect()] == [("monthly_targets", True)]
+
+
 def test_positions_are_consecutive_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).withColumn("k", (F.col("id") * 7919) % 5000)
     ranked = with_position(df.repartition(5), [F.col("k").desc()])
