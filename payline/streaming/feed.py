@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from payline.sources import schemas
 from payline.sources.tables import ingest_sales
 
+#: Most files that one micro-batch reads; a backlog is worked off in parallel.
+FILES_PER_BATCH = 1000
 
-def sales_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+
+def sales_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame over the sales files arriving in ``folder``."""
     raw = (spark.readStream.schema(schemas.SALES)
            .option("maxFilesPerTrigger", files_per_batch)

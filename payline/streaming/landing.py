@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from payline.streaming.feed import run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
 
 
 def land_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append every sales file that has arrived in ``source`` to ``table``."""
     query = (sales_feed(spark, source, files_per_batch)
              .writeStream.format("parquet")

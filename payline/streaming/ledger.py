@@ -30,7 +30,7 @@ from payline.functions import calendar_sort_keys, exact_sum, money_even, zero_if
 from payline.operators.cleaning import drop_missing, drop_negative
 from payline.operators.incentives import LEDGER_COLUMNS, incentive_detail
 from payline.operators.joins import enrich_employees, join_targets
-from payline.streaming.feed import run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
 from payline.streaming.first_arrival import earliest_per_key, first_arrival
 
 DECISION = StructType([StructField("sale_id", LongType()), StructField("emp_id", StringType()),
@@ -82,7 +82,7 @@ def _write_slices(ledger_dir: str | None, deltas_dir: str | None):
 
 
 def keep_ledger_current(spark: SparkSession, source: str, targets: DataFrame, employees: DataFrame,
-                        out: str, checkpoint: str, files_per_batch: int = 1,
+                        out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                         rules: PayoutRules = DEFAULT_RULES) -> None:
     """Decide every arrived key, and write its ledger rows and monthly deltas."""
     facts = decided_facts(first_arrivals(sales_feed(spark, source, files_per_batch)), targets, employees, rules)

@@ -21,7 +21,7 @@ from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import grouped_whole, is_valid_month
 from payline.operators.joins import attach_employees_exact
 from payline.sources import schemas
-from payline.streaming.feed import run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
 
 ALERT_COLUMNS = ("sale_id", "emp_id", "name", "region", "role", "month", "sales", "target", "payout",
                  "anomaly_type", "anomaly_detail", "severity")
@@ -44,7 +44,7 @@ def _writer(folder: str, make):
 
 
 def track_validation_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            files_per_batch: int = 1, rules: PayoutRules = DEFAULT_RULES) -> None:
+                            files_per_batch: int = FILES_PER_BATCH, rules: PayoutRules = DEFAULT_RULES) -> None:
     """Update the running counts with every sales file that has arrived."""
     feed = sales_feed(spark, source, files_per_batch)
     counting = (feed.writeStream.foreachBatch(_writer(f"{out}/counts", lambda b: batch_counts(b, rules)))
@@ -91,7 +91,7 @@ def quality_alerts(feed: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def emit_quality_alerts(spark: SparkSession, source: str, employees: DataFrame, table: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append an alert for each arrived row with a missing or negative amount."""
     query = (quality_alerts(sales_feed(spark, source, files_per_batch), employees)
              .writeStream.format("parquet")
