@@ -40,21 +40,15 @@ def _earliest(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def earliest_per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one partition, keep only the lowest ``sale_id`` of each key.
+    """Keep only the lowest ``sale_id`` of each key within every chunk of rows.
 
-    The first row of a key overall is the earliest of the per-partition
-    earliest rows, so this stateless step is a valid pre-combine: a hot key
-    leaves each task as one row. Memory is bounded by the distinct keys of the
-    partition.
+    The first row of a key overall is the earliest of these, so this stateless
+    step is a valid pre-combine: a hot key leaves a task as one row per chunk.
+    Each chunk is handled once and then let go, so memory does not grow.
     """
-    kept = None
     for chunk in batches:
-        if chunk.empty:
-            continue
-        best = _earliest(chunk)
-        kept = best if kept is None else _earliest(pd.concat([kept, best], ignore_index=True))
-    if kept is not None:
-        yield kept[OUTPUT_COLUMNS]
+        if not chunk.empty:
+            yield _earliest(chunk)[OUTPUT_COLUMNS]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,8 +41,8 @@ DECIDED = StructType([StructField("sale_id", LongType())])
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """The deciding row of each (emp_id, month), emitted when the key first arrives.
 
-    Each task first keeps only its earliest row per key, so the keyed
-    shuffle into the state step carries at most one row per key and task.
+    Each task first keeps only the earliest row per key of every chunk it reads,
+    so a hot key is cut down before the keyed shuffle into the state step.
     """
     return (feed.select("sale_id", "emp_id", "month", "sales")
                 .mapInPandas(earliest_per_key, DECISION)
