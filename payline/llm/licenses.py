@@ -66,7 +66,8 @@ FAMILIES = (
     (r"zlib(?: libpng)? licen[cs]e", "zlib", {"": "zlib"}),
     (r"(?:new|modified|revised|3 clause|three clause) bsd licen[cs]e|bsd 3 clause(?: licen[cs]e)?", "bsd", {"": "bsd-3-clause"}),
     (r"(?:simplified|freebsd|2 clause|two clause) (?:bsd )?licen[cs]e|bsd 2 clause(?: licen[cs]e)?", "bsd", {"": "bsd-2-clause"}),
-    (r"creative commons (?:zero|cc0)|cc0", "c0", {"1": "cc0-1", "": "cc0"}),
+    (r"creative commons cc0|cc0", "c0", {"1": "cc0-1", "": "cc0"}),
+    (r"creative commons zero", "zero", {"1": "cc0-1", "": "cc0"}),
     (r"unlicense", "unlicense", {"": "unlicense"}),
     (r"do what the fuck you want to public licen[cs]e|wtfpl", "w", {"2": "wtfpl-2", "": "wtfpl"}),
 )
@@ -168,7 +169,7 @@ def license_scan(docs: DataFrame, key: str = "doc_id", text: str = "text",
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.concat(F.lit(" "), F.regexp_replace(F.col("body"), _GAP, " "), F.lit(" "))
     suspects = reduce(lambda a, b: a | b, (F.col("body").rlike(p) for p in (
-        r"(?i)licen[cs]e|cc0|copyright|wtfpl|creative commons|rights reserved|public domain|proprietary",
+        rf"(?i)licen[cs]e|cc0|copyright|wtfpl|creative{_GAP}commons|rights{_GAP}reserved|public{_GAP}domain|proprietary",
         rf"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{_GAP}by|bsd{_GAP}[23]|gnu{_GAP}g)")))
     found = F.transform(F.array(words), lambda w: F.flatten(F.transform(
         F.filter(table, lambda r: F.contains(F.lower(w), r["keyword"])), lambda r: _places(w, r))))[0]

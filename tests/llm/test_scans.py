@@ -81,6 +81,15 @@ def test_contained_detections_are_dropped(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_statements_across_line_breaks_and_hyphens(spark):
+    expected = {"All rights\nreserved": ["all-rights-reserved"], "released into the public\n  domain": ["public-domain"],
+                "Creative-Commons Attribution 4.0": ["cc-by-4.0"], "Creative Commons Zero": ["cc0"],
+                "creative commons zero v1.0": ["cc0-1"], "free BSD-style": [], "the new\nunlicense": ["unlicense"]}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = rows(licenses.license_scan(docs))
+    assert [[d.label for d in found[i].detections] for i in range(len(expected))] == list(expected.values())
+
+
 def luhn(d):
     return sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
 
