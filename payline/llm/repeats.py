@@ -11,7 +11,8 @@ joins those of its anchors to one text. From its Burrows-Wheeler transform, each
 step puts one more symbol before all strings found so far. That yields the
 intervals of suffixes with equal beginnings, shortest first, and stops at the
 length that stands for ``MIN_LENGTH`` bytes: suffixes still in one interval begin
-with a repeated string.
+with a repeated string. An anchor with more texts than one comparison takes would
+not fit in a task. There, the strings around it are hashed and counted by all tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from payline.sources.workspace import run_folder
 
 MIN_LENGTH, ANCHOR = 200, 140
 SIDE = MIN_LENGTH - ANCHOR
-#: Texts around anchors that one comparison takes on average.
+#: Texts around anchors that one comparison takes on average, and most of one anchor.
 PACK = 10_000
 _LAST = np.uint64(2**64 - 1)
 
@@ -78,11 +79,11 @@ def _anchors(docs: DataFrame) -> DataFrame:
 def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes on both sides of the wanted anchors."""
     kind = docs.schema["id"].dataType.simpleString()
-    by_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("place", "anchor", "alone")).alias("wanted"))
+    by_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("place", "anchor", "alone", "crowded")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, anchors, alone, left, right = [], [], [], [], [], []
+            ids, places, anchors, alone, crowded, left, right = [], [], [], [], [], [], []
             for i, body, asked in zip(batch.column("id"), batch.column("body"), batch.column("wanted")):
                 data = (body.as_py() or "").encode()
                 for w in asked.as_py():
@@ -91,15 +92,41 @@ def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     places.append(at)
                     anchors.append(w["anchor"])
                     alone.append(w["alone"])
+                    crowded.append(w["crowded"])
                     left.append(data[max(at - SIDE, 0):at])
                     right.append(data[at + ANCHOR:at + MIN_LENGTH])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, batch.schema.field("id").type), pa.array(places, pa.int32()), pa.array(anchors, pa.int64()),
-                 pa.array(alone, pa.bool_()), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
-                ["id", "place", "anchor", "alone", "before", "after"])
+                 pa.array(alone, pa.bool_()), pa.array(crowded, pa.bool_()), pa.array(left, pa.binary()),
+                 pa.array(right, pa.binary())], ["id", "place", "anchor", "alone", "crowded", "before", "after"])
 
     return docs.join(by_doc, "id").mapInArrow(
-        cut, f"id {kind}, place int, anchor long, alone boolean, before binary, after binary")
+        cut, f"id {kind}, place int, anchor long, alone boolean, crowded boolean, before binary, after binary")
+
+
+def _strings_around(texts: DataFrame) -> DataFrame:
+    """Every string of ``MIN_LENGTH`` bytes around each anchor: ``id``, ``start``,
+    ``alone`` and ``string``, a hash of it and of the anchor's place in it."""
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after = batch.column("before").to_pylist(), batch.column("after").to_pylist()
+            left, size = np.array([[len(a), len(a) + len(b)] for a, b in zip(before, after)], np.int64).reshape(-1, 2).T
+            # The anchor is left out of the bytes, so a string has SIDE of them.
+            sums = prefix_hash(np.frombuffer(b"".join(a + b for a, b in zip(before, after)), np.uint8))
+            n = np.maximum(np.minimum(left, size - SIDE) + 1, 0)
+            row = np.repeat(np.arange(len(n)), n)
+            shift = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            begin = (np.cumsum(size) - size)[row] + shift
+            anchor = batch.column("anchor").to_numpy().view(np.uint64)[row]
+            strings = piece_hash(sums, begin, begin + SIDE) ^ mix(anchor + (left[row] - shift).astype(np.uint64))
+            take = pa.array(row)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(take), pa.array(batch.column("place").to_numpy()[row] - left[row] + shift),
+                 batch.column("alone").take(take), pa.array(strings.view(np.int64))], ["id", "start", "alone", "string"])
+
+    return texts.mapInArrow(cut, f"id {kind}, start long, alone boolean, string long")
 
 
 def repeated_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
@@ -180,10 +207,21 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     wanted = met.where("asked")
+    crowded = wanted.groupBy("anchor").count().where(F.col("count") > PACK).select("anchor", F.lit(True).alias("crowded"))
+    crowded.write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    texts = _texts_around(source, wanted.join(F.broadcast(crowded), "anchor", "left")
+                          .withColumn("crowded", F.coalesce("crowded", F.lit(False))))
     packs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted.count() // PACK)
     kind = docs.schema[key].dataType.simpleString()
-    found = (_texts_around(source, wanted).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
+    found = (texts.where(~F.col("crowded")).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
              .applyInPandas(_compared, f"id {kind}, start long, stop long"))
+    if not crowded.isEmpty():
+        strings = _strings_around(texts.where("crowded"))
+        strings.groupBy("string").count().where(F.col("count") > 1).select("string").write.parquet(f"{folder}/strings")
+        found = found.unionByName(
+            strings.where("alone").join(spark.read.parquet(f"{folder}/strings"), "string", "left_semi")
+            .select("id", "start", (F.col("start") + MIN_LENGTH).alias("stop")))
     alike = met.where(~F.col("alone")).select(
         "id", F.greatest(F.col("place") - SIDE, F.lit(0)).cast("long").alias("start"), (F.col("place") + MIN_LENGTH).cast("long").alias("stop"))
     by_doc = found.unionByName(alike).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("found"))

@@ -139,3 +139,22 @@ def test_repeated_strings_are_cut(spark, table, odd_docs):
         expected = bytes_repeated([(r.doc_id, r.text) for r in docs.collect()])
         found = rows(repeats.without_repeats(docs))
         assert {i: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for i, r in found.items()} == expected
+
+
+def test_a_passage_with_many_surroundings_is_not_compared_in_one_task(spark, monkeypatch):
+    draw = random.Random(2)
+    noise = lambda n: "".join(draw.choice("abcdé ") for _ in range(n))
+    # Made-up texts around one passage; some share a little more on one side.
+    passage, ends = noise(230), [noise(40) for _ in range(4)]
+    texts = [noise(draw.randrange(90)) + draw.choice(ends)[draw.randrange(40):] + passage[draw.choice((0, 0, 25, 45)):]
+             + draw.choice(ends)[:draw.randrange(40)] + noise(draw.randrange(90)) for _ in range(80)]
+    compared = repeats._compared
+
+    def bounded(rows):
+        assert rows.groupby("anchor").size().max() <= 10
+        return compared(rows)
+
+    monkeypatch.setattr(repeats, "PACK", 10)
+    monkeypatch.setattr(repeats, "_compared", bounded)
+    found = rows(repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {i: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for i, r in found.items()} == bytes_repeated(enumerate(texts))
