@@ -71,6 +71,10 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    winners = merged_digests(docs, key, text, keep).select(F.col("keep_id"))
-    return docs.join(winners, docs[key].eqNullSafe(winners["keep_id"]), "left_semi")
+    """``docs`` with one row of each group of equal texts, all columns kept. Of rows
+    that repeat both id and text, any one stays."""
+    winners = merged_digests(docs, key, text, keep).select("keep_id", F.col("digest").alias("kept_digest"))
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    rows = docs.select(F.col(key).alias("id"), digest.alias("digest"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return (rows.join(winners, F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+            .groupBy("id", "digest").agg(F.first("row").alias("row")).select("row.*"))

@@ -158,3 +158,11 @@ def test_a_passage_with_many_surroundings_is_not_compared_in_one_task(spark, mon
     monkeypatch.setattr(repeats, "_compared", bounded)
     found = rows(repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert {i: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for i, r in found.items()} == bytes_repeated(enumerate(texts))
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    # Made-up rows: whole rows repeated, and an id with a second text that another id wins.
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, None), (3, ""), (None, "c"), (None, "c")],
+                                 "doc_id long, text string")
+    left = exact_dedup.drop_exact_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, "c"), (1, "a"), (2, "b"), (3, "")]
