@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import (decontamination, exact_dedup, language_model, licenses, main_text, near_dedup, personal_data, pieces,
-                         repeats, toxicity)
+from payline.llm import (centroids, decontamination, exact_dedup, language_model, licenses, main_text, near_dedup, personal_data, pieces,
+                         repeats, token_files, toxicity)
 from payline.sources.tables import table_path
+from payline.sources.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +102,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.without_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 16 groups, with the squared distance to their centroid summed by group and over all."""
+    found, middles = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    sums = {r.cluster: int(r.total) for r in
+            found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    groups = spark.createDataFrame(
+        [(i, sums.get(i), sum(sums.values()), ",".join(map(str, c))) for i, c in enumerate(middles)],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return found.join(F.broadcast(groups), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files they were written to.
+
+    ``tokenizer_path`` defaults to the word vocabulary in the folder that the environment
+    variable TOKENIZER_DIR names. Id 2 ends each document.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = run_folder(spark, "token_files", folder)
+    token_files.write_token_files(_table(spark, folder, "documents"), out, tokenizer_path, end_id=2)
+    return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
