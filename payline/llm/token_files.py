@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -56,10 +57,10 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2 ** 16 else 4
-        self.plain = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+        self.pack, self.plain = struct.pack, re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 
     def packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return self.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:

@@ -7,7 +7,8 @@ table that survives the loss of any executor. Failed validation does not stop
 the later stages.
 
 An output folder holds ``ledger/`` and one report each in ``validation/``,
-``incentives/``, ``reconciliation/`` and ``anomalies/``.
+``incentives/``, ``reconciliation/`` and ``anomalies/``. Running again into the same
+folder replaces each of them once its new version is complete.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from payline.operators import anomalies as anom
 from payline.operators import incentives as inc
 from payline.operators import quality as qa
 from payline.operators import reconciliation as rec
-from payline.sources.reports import read_report, write_report
+from payline.sources.reports import write_report
 from payline.sources.tables import RawTables
+from payline.sources.versions import replace_table
 from payline.sources.workspace import checkpointed
 
 
@@ -51,11 +53,8 @@ def validate_inputs(t: RawTables, out_dir: str, rules: PayoutRules = DEFAULT_RUL
 
 
 def store_ledger(t: RawTables, out_dir: str, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
-    """Write the payout ledger and return it as stored."""
-    path = f"{out_dir}/ledger"
-    ledger = inc.payout_ledger(t.sales, t.targets, t.employees, rules)
-    ledger.write.mode("overwrite").parquet(path)
-    return t.sales.sparkSession.read.schema(ledger.schema).parquet(path)
+    """Replace the stored payout ledger and return it."""
+    return replace_table(inc.payout_ledger(t.sales, t.targets, t.employees, rules), f"{out_dir}/ledger")
 
 
 def incentive_sections(ledger: DataFrame, employees: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> dict:
@@ -122,15 +121,12 @@ def run_payout_cycle(spark: SparkSession, t: RawTables, out_dir: str,
         stages = [
             pool.submit(write_report, incentive_sections(ledger, t.employees, rules), f"{out_dir}/incentives",
                         {"kpis", "by_region", "by_month", "by_role"}),
-            pool.submit(reconcile_payouts, ledger, out_dir, rules),
-            pool.submit(detect_anomalies, ledger, t, out_dir, rules),
+            pool.submit(write_report, reconciliation_sections(ledger, rules), f"{out_dir}/reconciliation", {"summary", "by_month"}),
+            pool.submit(write_report, anomaly_sections(ledger, t.sales, t.employees, rules), f"{out_dir}/anomalies", {"summary"}),
         ]
         summary = validation.result()
-        for stage in stages:
-            stage.result()
-    kpis = read_report(spark, f"{out_dir}/incentives")["kpis"]
-    recon = read_report(spark, f"{out_dir}/reconciliation")["summary"]
-    flagged = read_report(spark, f"{out_dir}/anomalies")["summary"]
+        incentives, recon, flagged = (stage.result() for stage in stages)
+    kpis, recon, flagged = incentives["kpis"], recon["summary"], flagged["summary"]
     one = [f.withColumn("_one", F.lit(1)) for f in (kpis, summary, recon, flagged)]
     joined = one[0].join(one[1], "_one").join(one[2], "_one").join(one[3], "_one")
     return joined.select(

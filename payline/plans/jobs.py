@@ -2,8 +2,9 @@
 
 Each job takes a session and the folder that holds ``employees``,
 ``monthly_sales`` and ``monthly_targets`` (one parquet dataset each) and
-returns a DataFrame. Jobs that write tables or reports put them in a new run
-folder under the session's shared folder (``spark.checkpoint.dir``).
+returns a DataFrame. Jobs that write tables or reports put them under the session's
+shared folder (``spark.checkpoint.dir``), in one place per job and input folder, and
+replace there what the run before wrote.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ from payline.operators.joins import join_strict as _join_strict
 from payline.operators.joins import join_targets as _join_targets
 from payline.plans import cycle, views
 from payline.sources import schemas
-from payline.sources.csv import read_sales_csv, write_csv
+from payline.sources.csv import read_sales_csv, replace_tables_csv
 from payline.sources.incentives_table import write_incentives_table as _write_incentives_table
 from payline.sources.reports import read_report
 from payline.sources.schemas import SALES_OUT
 from payline.sources.tables import (
     RawTables, load_tables, read_employees, read_sales_as_delivered, table_path,
 )
-from payline.sources.workspace import run_folder
+from payline.sources.versions import replace_table
+from payline.sources.workspace import job_folder
 
 
 def _ledger(t: RawTables) -> DataFrame:
@@ -45,7 +47,7 @@ def _ledger(t: RawTables) -> DataFrame:
 def _stored_ledger(spark: SparkSession, base_dir: str, t: RawTables) -> DataFrame:
     """The ledger written once and read back, for jobs that use it in several
     branches: the clean-and-join work then runs once instead of per branch."""
-    return cycle.store_ledger(t, run_folder(spark, "ledger", base_dir))
+    return cycle.store_ledger(t, job_folder(spark, "ledger", base_dir))
 
 
 # ---------------------------------------------------------------- incentives
@@ -360,30 +362,30 @@ def sql_monthly_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit the raw tables, write the validation report, return its summary."""
-    return cycle.validate_inputs(load_tables(spark, base_dir), run_folder(spark, "validate", base_dir))
+    return cycle.validate_inputs(load_tables(spark, base_dir), job_folder(spark, "validate", base_dir))
 
 
 def calculate_incentives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the ledger and the incentives report; return the stored ledger."""
-    ledger = cycle.calculate_incentives(load_tables(spark, base_dir), run_folder(spark, "incentives", base_dir))
+    ledger = cycle.calculate_incentives(load_tables(spark, base_dir), job_folder(spark, "incentives", base_dir))
     return ledger.select(*inc.LEDGER_COLUMNS)
 
 
 def reconcile_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reconciliation report; return its employee section."""
     t = load_tables(spark, base_dir)
-    return cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), run_folder(spark, "reconcile", base_dir))
+    return cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), job_folder(spark, "reconcile", base_dir))
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the anomalies report; return the full anomaly list."""
     t = load_tables(spark, base_dir)
-    return cycle.detect_anomalies(_stored_ledger(spark, base_dir, t), t, run_folder(spark, "anomalies", base_dir))
+    return cycle.detect_anomalies(_stored_ledger(spark, base_dir, t), t, job_folder(spark, "anomalies", base_dir))
 
 
 def run_payout_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate, pay, reconcile and flag; write the four reports; one headline row."""
-    return cycle.run_payout_cycle(spark, load_tables(spark, base_dir), run_folder(spark, "cycle", base_dir))
+    return cycle.run_payout_cycle(spark, load_tables(spark, base_dir), job_folder(spark, "cycle", base_dir))
 
 
 # ----------------------------------------------------------- sources, sinks
@@ -395,25 +397,24 @@ def ingest_raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_incentives_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the ledger as the incentives table and return it as stored."""
-    path = run_folder(spark, "incentives_table", base_dir) + "/incentives"
+    path = job_folder(spark, "incentives_table", base_dir)
     return _write_incentives_table(_ledger(load_tables(spark, base_dir)), path)
 
 
 def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the three raw tables as CSV, read them back; return the sales."""
-    folder = run_folder(spark, "csv", base_dir)
-    write_csv(read_employees(spark, table_path(base_dir, "employees")).select(*schemas.EMPLOYEES.names),
-              f"{folder}/employees")
-    write_csv(read_sales_as_delivered(spark, table_path(base_dir, "monthly_sales")), f"{folder}/monthly_sales")
-    write_csv(spark.read.schema(schemas.TARGETS).parquet(table_path(base_dir, "monthly_targets")),
-              f"{folder}/monthly_targets")
+    folder = replace_tables_csv({
+        "employees": read_employees(spark, table_path(base_dir, "employees")),
+        "monthly_sales": read_sales_as_delivered(spark, table_path(base_dir, "monthly_sales")),
+        "monthly_targets": spark.read.schema(schemas.TARGETS).parquet(table_path(base_dir, "monthly_targets")),
+    }, job_folder(spark, "csv", base_dir))
     sales, _rejects = read_sales_csv(spark, f"{folder}/monthly_sales")
     return sales.select(*SALES_OUT)
 
 
 def load_saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reconciliation report, then read its employee section back."""
-    folder = run_folder(spark, "saved_reports", base_dir)
+    folder = job_folder(spark, "saved_reports", base_dir)
     t = load_tables(spark, base_dir)
     cycle.reconcile_payouts(_stored_ledger(spark, base_dir, t), folder)
     return rec.largest_variance_first(read_report(spark, f"{folder}/reconciliation")["by_employee"])
@@ -495,6 +496,4 @@ def multi_year_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the ledger of all years; return annual totals beside the year before."""
     sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
     ledger = settlements.multi_year_ledger(sales, targets, load_tables(spark, base_dir).employees)
-    path = run_folder(spark, "multi_year_ledger", base_dir)
-    ledger.write.parquet(path)
-    return settlements.multi_year_payouts(spark.read.schema(ledger.schema).parquet(path))
+    return settlements.multi_year_payouts(replace_table(ledger, job_folder(spark, "multi_year_ledger", base_dir)))

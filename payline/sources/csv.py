@@ -16,17 +16,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from payline.sources import schemas
 from payline.sources.tables import POSITION, RawTables, ingest_sales, nan_to_null, text_position
+from payline.sources.versions import new_version, publish
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Read-side NULL marker: never produced by the writer, so only an empty
 # unquoted field (what the writer emits for NULL) becomes NULL.
 _READ_NULL = "\u0000"
+#: How amounts may be written, spaces around them included.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity|NaN)\s*$"
 
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -50,11 +53,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
+def replace_tables_csv(tables: dict[str, DataFrame], path: str) -> str:
+    """Write each table as a folder of headered CSV, replacing all that ``path`` held at once.
+
+    Returns the folder of the tables; ``newest_version`` gives it to later readers.
+    """
+    folder = new_version(path)
+    for name, table in tables.items():
+        write_csv(table, f"{folder}/{name}")
+    publish(next(iter(tables.values())).sparkSession, folder, {name: table.schema for name, table in tables.items()})
+    return folder
+
+
 def read_employees_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     extra = [text_position()] if with_position else []
     return read_csv(spark, path, schemas.EMPLOYEES).select(*schemas.EMPLOYEES.names, *extra)
 
 
+def _typed(cell: Column, to: DataType) -> Column:
+    """The cell converted, or NULL if it isn't written as a value of that type. A cast
+    alone would also take an amount with a trailing letter, such as ``12d``."""
+    readable = cell.rlike(NUMBER) if isinstance(to, DoubleType) else F.lit(True)
+    return F.when(readable, cell.try_cast(to))
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, missing=()) -> DataFrame:
     """Typed rows of a CSV folder, none left out.
 
@@ -69,7 +91,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, missing=(
         F.struct(*schema.names).alias("cells"), F.col("_metadata.file_path").alias("csv_file"), text_position())
     present = {f.name: F.when(~F.col("cells")[f.name].isin(*missing), F.col("cells")[f.name]) if missing
                else F.col("cells")[f.name] for f in schema.fields}
-    typed = {f.name: present[f.name].try_cast(f.dataType) for f in schema.fields}
+    typed = {f.name: _typed(present[f.name], f.dataType) for f in schema.fields}
     unreadable = reduce(lambda a, b: a | b, [present[c].isNotNull() & typed[c].isNull() for c in schema.names])
     return text.select(*[typed[c].alias(c) for c in schema.names], unreadable.alias("unreadable"), "csv_file",
                        F.to_json("cells").alias("raw_record"), POSITION)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payline.sources.versions import read_table, replace_table
+
 INCENTIVE_COLUMNS = ("incentive_id", "emp_id", "month", "sales", "target", "bonus_pct", "payout")
 
 
@@ -15,10 +17,14 @@ def with_incentive_id(ledger: DataFrame) -> DataFrame:
 
 
 def write_incentives_table(ledger: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with the ledger and return it as stored.
+    """Replace the table at ``path`` with the ledger and return it as stored.
 
-    The write replaces the previous contents as a whole; a rerun after a stop
-    rewrites it, so each fact is stored exactly once.
+    Readers see the old table until the new one is complete. A rerun after a stop
+    replaces it again, so each fact is stored exactly once.
     """
-    with_incentive_id(ledger).write.mode("overwrite").parquet(path)
-    return ledger.sparkSession.read.parquet(path).select(*INCENTIVE_COLUMNS)
+    return replace_table(with_incentive_id(ledger), path)
+
+
+def read_incentives_table(spark: SparkSession, path: str) -> DataFrame:
+    """The incentives table as last written."""
+    return read_table(spark, path).select(*INCENTIVE_COLUMNS)

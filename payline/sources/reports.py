@@ -1,11 +1,7 @@
 """Reports as folders of JSON datasets, one per section, and reading them back.
 
-Each writing of a report makes a new version, ``<path>/versions/<id>/<section>/``
-(JSON lines, NULL fields kept as ``null``). Once all sections are complete, one
-line in ``<path>/published/`` names the version and the schema of each section,
-so reading never infers types. Readers take the newest published version: a
-report changes as a whole, and a writing that stops halfway changes nothing.
-Older versions stay until the owner of the folder removes them.
+A report is replaced as a whole (see ``payline.sources.versions``). Each section is
+a folder of JSON lines with NULL fields kept as ``null``.
 
 Sections of bounded size (summaries) are written as one file; row-level sections
 are written by every task in parallel, so no report is ever assembled on the
@@ -14,16 +10,11 @@ Spark driver.
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_PUBLISHED = "published_at long, version string, sections array<struct<section: string, schema: string>>"
+from payline.sources.versions import new_version, newest_version, publish
 
 
 def _write_section(name: str, df: DataFrame, base: str, bounded) -> DataFrame:
@@ -41,8 +32,7 @@ def write_report(sections: dict, path: str, bounded=()) -> dict:
     written before it (for example a summary of a stored list); it then reads
     those back instead of recomputing them. Returns the sections as stored.
     """
-    version = uuid.uuid4().hex
-    base = f"{path.rstrip('/')}/versions/{version}"
+    base = new_version(path)
     stored: dict = {}
     ready = {k: v for k, v in sections.items() if not callable(v)}
     later = {k: v for k, v in sections.items() if callable(v)}
@@ -54,14 +44,11 @@ def write_report(sections: dict, path: str, bounded=()) -> dict:
         stored[name] = _write_section(name, make(stored), base, bounded)
     if stored:
         spark = next(iter(stored.values())).sparkSession
-        line = (time.time_ns(), version, [(name, stored[name].schema.json()) for name in sections])
-        spark.createDataFrame([line], _PUBLISHED).coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/published")
+        publish(spark, base, {name: stored[name].schema for name in sections})
     return {name: stored[name] for name in sections}
 
 
 def read_report(spark: SparkSession, path: str) -> dict:
     """Every section of the newest published report as a DataFrame with its declared schema."""
-    base = path.rstrip("/")
-    newest = spark.read.schema(_PUBLISHED).json(f"{base}/published").orderBy(F.desc("published_at")).first()
-    return {x.section: spark.read.schema(StructType.fromJson(json.loads(x.schema))).json(
-                f"{base}/versions/{newest.version}/{x.section}") for x in newest.sections}
+    folder, schemas = newest_version(spark, path)
+    return {name: spark.read.schema(schema).json(f"{folder}/{name}") for name, schema in schemas.items()}

@@ -41,6 +41,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_root(spark)
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The place of ``job`` for this input; each run finds and replaces what the one before wrote."""
+    return f"{shared_root(spark)}/payline/{job}/{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+
+
 def run_folder(spark: SparkSession, job: str, source: str = "") -> str:
     """A new folder for one run of ``job``; nothing there is ever deleted."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:10] if source else "adhoc"

@@ -1,6 +1,7 @@
 """Sources and sinks: CSV round trips, rejected rows, the incentives table,
 reports and row numbering."""
 
+import json
 import os
 from itertools import groupby
 
@@ -13,9 +14,11 @@ from payline.plans import cycle, jobs
 from payline.sources import schemas
 from payline.sources.csv import load_tables_csv, read_employees_csv, read_sales_csv, read_targets_csv, write_csv
 from payline.sources.delivery import load_delivery
-from payline.sources.incentives_table import write_incentives_table
+from payline.sources.incentives_table import read_incentives_table, write_incentives_table
 from payline.sources.reports import read_report, write_report
 from payline.sources.tables import load_tables, read_employees, table_path
+from payline.sources.versions import newest_version, read_table, replace_table
+from payline.sources.workspace import job_folder
 from tests.compare import rows
 from tests.conftest import scale_dir
 
@@ -45,10 +48,16 @@ def test_unreadable_amounts_are_kept_aside(spark, scratch):
         f.write("sale_id,emp_id,month,sales,submitted_at,source_file\n")
         f.write("1,E1,Jan,100.5,2026-02-01T10:00:00.000001,in/a.csv\n")
         f.write("2,E2,Feb,12O.00,2026-03-01T10:00:00.000000,in/b.csv\n")
+        for i, amount in enumerate(["12d", "4120F", "1f", "0x1p3", "1_000", "--5", "."], 3):
+            f.write(f"{i},E2,Feb,{amount},,in/b.csv\n")
+        for i, amount in enumerate([" 7 ", "-1.5e3", ".5", "+2.", "Infinity", "-Infinity", "NaN"], 20):
+            f.write(f"{i},E3,Mar,{amount},,in/c.csv\n")
     good, rejects = read_sales_csv(spark, folder)
-    assert [r.sale_id for r in good.collect()] == [1]
+    assert {r.sale_id: r.sales for r in good.collect()} == {
+        1: 100.5, 20: 7.0, 21: -1500.0, 22: 0.5, 23: 2.0, 24: float("inf"), 25: float("-inf"), 26: None}
     bad = rejects.collect()
-    assert len(bad) == 1 and bad[0].source_file == "in/b.csv" and "12O.00" in bad[0].raw_record
+    assert len(bad) == 8 and {r.source_file for r in bad} == {"in/b.csv"}
+    assert {"12O.00", "12d", "4120F"} < {json.loads(r.raw_record)["sales"] for r in bad}
 
 
 def test_incentives_table_ids_are_unique_and_rewrite_replaces(spark, scratch):
@@ -67,6 +76,40 @@ def test_incentives_table_ids_are_unique_and_rewrite_replaces(spark, scratch):
     assert t.sales.count() > 0
 
 
+def test_a_second_run_replaces_the_first(spark, scratch):
+    """The same input has one place per job, also once its figures have changed."""
+    for name in ("employees", "monthly_sales", "monthly_targets"):
+        spark.read.parquet(table_path(scale_dir("sf0.001"), name)).write.parquet(table_path(scratch, name))
+    first = jobs.run_payout_cycle(spark, scratch).first()
+    table = jobs.write_incentives_table(spark, scratch)
+    jobs.csv_round_trip(spark, scratch)
+    n = table.count()
+    less = spark.read.parquet(table_path(scale_dir("sf0.001"), "monthly_sales")).where("month = 'Jan'")
+    less.write.mode("overwrite").parquet(table_path(scratch, "monthly_sales"))
+    second = jobs.run_payout_cycle(spark, scratch).first()
+    assert second.grand_total_payout < first.grand_total_payout
+    folder = job_folder(spark, "cycle", scratch)
+    reports = {name: read_report(spark, f"{folder}/{name}") for name in ("validation", "incentives", "reconciliation", "anomalies")}
+    assert reports["incentives"]["kpis"].first().grand_total_payout == second.grand_total_payout
+    assert reports["validation"]["summary"].first().total_invalid_entries == second.total_invalid_entries
+    assert {r.month for r in read_table(spark, f"{folder}/ledger").select("month").distinct().collect()} == {"Jan"}
+    assert jobs.csv_round_trip(spark, scratch).count() == less.count()
+    csv, _ = newest_version(spark, job_folder(spark, "csv", scratch))
+    assert load_tables_csv(spark, csv)[0].sales.count() == less.count()
+    jobs.write_incentives_table(spark, scratch)
+    assert read_incentives_table(spark, job_folder(spark, "incentives_table", scratch)).count() < n == table.count()
+
+
+def test_a_table_that_stops_halfway_leaves_the_old_one(spark, scratch):
+    replace_table(spark.range(3), f"{scratch}/t")
+    with pytest.raises(Exception, match="stopped for the test"):
+        replace_table(spark.range(50).select(F.when(F.col("id") < 40, F.col("id")).otherwise(
+            F.raise_error(F.lit("stopped for the test"))).alias("id")), f"{scratch}/t")
+    assert read_table(spark, f"{scratch}/t").count() == 3
+    replace_table(spark.range(4), f"{scratch}/t")
+    assert read_table(spark, f"{scratch}/t").count() == 4
+
+
 def test_report_round_trip_keeps_nulls_and_text(spark, scratch):
     # made-up report rows
     df = spark.createDataFrame([("E1", " Zoë ", None, 1.5), ("E2", "名前", 2.0, None)],
