@@ -64,9 +64,11 @@ def _union_all(frames) -> DataFrame:
 
 # ------------------------------------------------------------ row profile
 
-def row_profile(df: DataFrame, columns) -> DataFrame:
-    """Distinct rows over ``columns`` (NULL equal to NULL) with their count ``_n``."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+def row_profile(df: DataFrame, columns, order: str | None = None) -> DataFrame:
+    """Distinct rows over ``columns`` (NULL equal to NULL) with their count ``_n`` and,
+    given ``order``, the place ``_first`` of the first of them."""
+    first = [F.min(order).alias("_first")] if order else []
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), *first)
 
 
 def _weighted(cond: Column) -> Column:
@@ -93,24 +95,27 @@ def repeated_rows(df: DataFrame, dataset: str, columns) -> DataFrame:
                     (F.col("_rows") - F.col("_distinct")).cast("long").alias("n_duplicates")))
 
 
-def first_repeated_rows(df: DataFrame, columns, order: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows (by ``order``) that have a twin in ``columns``,
-    originals included, with ``seq`` 1 ... n.
-
-    The grouped count also records each group's first position. Only the
-    ``n`` repeated groups that start earliest can hold the first ``n`` repeated
-    rows (any other group starts after ``n`` repeated rows already seen), so a
-    bounded top-``n`` of groups is broadcast and the table is filtered against
-    it, with no shuffle of the rows themselves.
+def earliest_repeated(profile: DataFrame, n: int) -> DataFrame:
+    """The ``n`` repeated groups of a row profile that start earliest.
+
+    Only they can hold the first ``n`` repeated rows of the table: any other group
+    starts after ``n`` repeated rows already seen.
     """
-    groups = (df.groupBy(*columns)
-                .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"))
-                .filter(F.col("_n") > 1)
-                .orderBy(F.col("_first").asc()).limit(n)
-                .drop("_n", "_first"))
-    rows = join_null_safe(df, F.broadcast(groups), list(columns), "left_semi")
-    first = rows.orderBy(F.col(order).asc()).limit(n)
-    return first.withColumn("seq", F.row_number().over(Window.orderBy(F.col(order).asc())).cast("long"))
+    return profile.where("_n > 1").orderBy("_first").limit(n).drop("_n", "_first")
+
+
+def first_rows_of(df: DataFrame, groups: DataFrame, order: str, n: int) -> DataFrame:
+    """The first ``n`` rows (by ``order``) that belong to one of at most ``n`` groups, with
+    ``seq`` 1 ... n. The groups are broadcast, so the table itself isn't shuffled."""
+    rows = join_null_safe(df, F.broadcast(groups), groups.columns, "left_semi")
+    first = rows.orderBy(order).limit(n)
+    return first.withColumn("seq", F.row_number().over(Window.orderBy(order)).cast("long"))
+
+
+def first_repeated_rows(df: DataFrame, columns, order: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows (by ``order``) that have a twin in ``columns``, originals
+    included, with ``seq`` 1 ... n."""
+    return first_rows_of(df, earliest_repeated(row_profile(df, columns, order), n), order, n)
 
 
 def key_violations(df: DataFrame, keys) -> DataFrame:
@@ -130,20 +135,30 @@ def duplicate_counts(t: RawTables) -> DataFrame:
     return _union_all([repeated_rows(a.frame, a.dataset, a.columns) for a in audited_tables(t)])
 
 
+def _sample_row(a: Audited) -> list[Column]:
+    """Values of a row in the columns that the samples of all tables share."""
+    amount = next((c for c in ("sales", "target") if c in a.columns), None)
+    return [(F.col(c) if c in a.columns else F.lit(None).cast("string")).alias(c) for c in ("emp_id", "name", "region", "role", "month")] + [
+        (F.col(amount) if amount else F.lit(None).cast("double")).alias("amount")]
+
+
 def duplicate_sample(t: RawTables, n: int = 10) -> DataFrame:
-    """The first ``n`` repeated rows of each table, originals included, in table order."""
+    """The first ``n`` repeated rows of each table, originals included, in table order.
+
+    A NaN amount counts as missing here, as in the whole report, and is shown as NULL.
+    """
+    return _union_all([first_repeated_rows(a.frame, a.columns, a.order, n).select(F.lit(a.dataset).alias("dataset"), "seq", *_sample_row(a))
+                       for a in audited_tables(t, ordered=True)])
+
+
+def sample_from_counts(t: RawTables, counts: DataFrame, n: int = 10) -> DataFrame:
+    """``duplicate_sample`` from the repeated rows that ``table_counts`` has found."""
     parts = []
     for a in audited_tables(t, ordered=True):
-        first = first_repeated_rows(a.frame, a.columns, a.order, n)
-        amount = {"monthly_sales": F.col("sales"), "monthly_targets": F.col("target")}.get(a.dataset)
-        is_emp = a.dataset == "employees"
-        parts.append(first.select(
-            F.lit(a.dataset).alias("dataset"), "seq", "emp_id",
-            (F.col("name") if is_emp else F.lit(None).cast("string")).alias("name"),
-            (F.col("region") if is_emp else F.lit(None).cast("string")).alias("region"),
-            (F.col("role") if is_emp else F.lit(None).cast("string")).alias("role"),
-            (F.lit(None).cast("string") if is_emp else F.col("month")).alias("month"),
-            (F.lit(None).cast("double") if is_emp else amount).alias("amount")))
+        names = {c: "amount" if c in ("sales", "target") else c for c in a.columns}
+        groups = counts.where((F.col("dataset") == a.dataset) & F.col("repeated").isNotNull()).select(
+            *[F.col("repeated")[name].alias(c) for c, name in names.items()])
+        parts.append(first_rows_of(a.frame, groups, a.order, n).select(F.lit(a.dataset).alias("dataset"), "seq", *_sample_row(a)))
     return _union_all(parts)
 
 
@@ -172,12 +187,14 @@ def invalid_months(sales: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> Data
     return sales.filter(~is_valid_month("month", rules.months)).select("sale_id", "emp_id", "month", "sales")
 
 
-def table_counts(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
+def table_counts(t: RawTables, rules: PayoutRules = DEFAULT_RULES, samples: int = 0) -> DataFrame:
     """One row per table: rows, distinct rows, missing cells per column (a map)
     and rule breaks, all from a single row profile of the table.
 
-    The result has three rows; a report can materialise it once and derive
-    its summary, missing-value and duplicate sections without profiling again.
+    With ``samples``, further rows hold in ``repeated`` that many repeated rows of each
+    table, those that start earliest. They come from the same profile: the plan has it
+    twice, and Spark runs its exchange once. A report can materialise this small result
+    and derive its summary, missing-value and duplicate sections from it.
     """
     invalid = {
         "employees": _weighted(_outside("region", rules.regions)) + _weighted(_outside("role", rules.roles)),
@@ -186,15 +203,20 @@ def table_counts(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFrame:
         "monthly_targets": F.lit(0).cast("long"),
     }
     parts = []
-    for a in audited_tables(t):
+    for a in audited_tables(t, ordered=samples > 0):
         missing = F.create_map(*[x for c in a.columns for x in (F.lit(c), _weighted(_missing(c)))])
-        parts.append(row_profile(a.frame, a.columns).agg(
+        profile = row_profile(a.frame, a.columns, a.order if samples else None)
+        # Both uses need the same columns of the profile, or they would not share its exchange.
+        last = [F.max("_first").alias("last_new_row")] if samples else []
+        parts.append(profile.agg(
             F.lit(a.dataset).alias("dataset"),
             _weighted(F.lit(True)).alias("n_rows"),
             F.count(F.lit(1)).cast("long").alias("n_distinct"),
             missing.alias("missing"),
-            invalid[a.dataset].alias("n_invalid")))
-    return _union_all(parts)
+            invalid[a.dataset].alias("n_invalid"), *last))
+        if samples:
+            parts.append(earliest_repeated(profile, samples).select(F.lit(a.dataset).alias("dataset"), F.struct(*_sample_row(a)).alias("repeated")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def missing_from_counts(counts: DataFrame) -> DataFrame:
@@ -205,7 +227,7 @@ def missing_from_counts(counts: DataFrame) -> DataFrame:
 
 def duplicates_from_counts(counts: DataFrame) -> DataFrame:
     """Repeated rows per table (as ``duplicate_counts``) from ``table_counts``."""
-    return counts.select("dataset", (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("n_duplicates"))
+    return counts.where("n_rows is not null").select("dataset", (F.col("n_rows") - F.col("n_distinct")).cast("long").alias("n_duplicates"))
 
 
 def totals_from_counts(counts: DataFrame) -> DataFrame:

@@ -31,13 +31,13 @@ from payline.sources.workspace import checkpointed
 
 def validation_sections(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> dict:
     """The summary, missing-value and duplicate sections all come from one
-    small per-table count, materialised once, so each table is profiled once."""
-    counts = checkpointed(qa.table_counts(t, rules))
+    small per-table count, materialised once, so each table is grouped once."""
+    counts = checkpointed(qa.table_counts(t, rules, rules.duplicate_sample_size))
     return {
         "summary": qa.summary_from_totals(qa.totals_from_counts(counts)),
         "missing_values": qa.missing_from_counts(counts),
         "duplicates": qa.duplicates_from_counts(counts),
-        "duplicate_samples": qa.duplicate_sample(t, rules.duplicate_sample_size),
+        "duplicate_samples": qa.sample_from_counts(t, counts, rules.duplicate_sample_size),
         "negative_sales": qa.negative_sales(t.sales),
         "invalid_regions": qa.invalid_regions(t.employees, rules),
         "invalid_roles": qa.invalid_roles(t.employees, rules),

@@ -5,8 +5,8 @@ depend on, which a distributed table otherwise loses:
 
 * monthly sales carry ``sale_id``, the load sequence number; ``row_seq`` is a
   copy of it, so sorting by ``row_seq`` is load order;
-* employees and targets get ``row_pos``, a struct of (file, block, row) taken
-  on the scan, which sorts rows in file order across files and splits.
+* employees and targets get ``row_pos``, the number of the file and of the row in
+  it, packed into one long, which sorts rows in file order across files and splits.
 
 NaN amounts become NULL at the input: Spark orders NaN above every number, so
 a NaN sale would otherwise pass ``sales >= 0`` and earn the top rate.
@@ -14,6 +14,7 @@ a NaN sale would otherwise pass ``sales >= 0`` and earn the top rate.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +30,22 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
-def _parquet_position() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(0).cast("long").alias("block"),
-        F.col("_metadata.row_index").alias("row"),
-    ).alias(POSITION)
+#: Bits of ``row_pos`` that number the rows of one file.
+ROW_BITS = 40
+
+
+def with_file_order(table: DataFrame) -> DataFrame:
+    """A parquet table with ``row_pos``; its files count in the order of their paths."""
+    # Rows name their file with one slash where there is no host.
+    files = sorted(re.sub(r"^(\w+):///", r"\1:/", f) for f in table.inputFiles())
+    numbers = table.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
+    row = F.col("_metadata.row_index")
+    if len(files) <= 1:
+        return table.select("*", row.alias(POSITION))
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), row.alias("_row"))
+    number = F.coalesce("file_number", F.raise_error(F.concat(F.lit("file not listed: "), "_file")).cast("long"))
+    return placed.join(numbers, placed["_file"] == numbers["file"], "left").select(
+        *table.columns, (F.shiftleft(number, ROW_BITS) + F.col("_row")).alias(POSITION))
 
 
 def text_position() -> Column:
@@ -55,15 +66,13 @@ def table_path(base_dir: str, name: str) -> str:
 def read_employees(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Employee master; with ``row_pos`` (file order) when asked for."""
     raw = spark.read.schema(schemas.EMPLOYEES).parquet(path)
-    extra = [_parquet_position()] if with_position else []
-    return raw.select(*schemas.EMPLOYEES.names, *extra)
+    return with_file_order(raw) if with_position else raw
 
 
 def read_targets(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Monthly targets, NaN as NULL; with ``row_pos`` (file order) when asked for."""
     raw = spark.read.schema(schemas.TARGETS).parquet(path)
-    extra = [_parquet_position()] if with_position else []
-    return raw.select("emp_id", "month", nan_to_null("target").alias("target"), *extra)
+    return (with_file_order(raw) if with_position else raw).withColumn("target", nan_to_null("target"))
 
 
 def read_sales_as_delivered(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from payline.operators import quality
 from payline.plans import jobs
+from payline.sources.tables import load_tables, with_file_order
 from tests.compare import rows
 from tests.conftest import scale_dir
 
@@ -71,3 +73,20 @@ def test_invalid_preview_follows_table_order(spark, folder):
     got = jobs.invalid_preview(spark, base)
     want = _expected_preview(base)
     assert rows(got.toPandas(), got.columns) == rows(want, got.columns)
+
+
+def test_positions_follow_files_and_rows(spark, scratch):
+    folder = f"{scratch}/with space%"
+    spark.range(1000).repartitionByRange(6, "id").sortWithinPartitions("id").write.parquet(folder)
+    placed = with_file_order(spark.read.parquet(folder))
+    assert [r.id for r in placed.orderBy("row_pos").collect()] == list(range(1000))
+    assert placed.select("row_pos").distinct().count() == 1000
+
+
+def test_the_report_groups_each_table_once(spark):
+    counts = quality.table_counts(load_tables(spark, scale_dir("odd")), samples=10)
+    assert counts.where("n_rows is not null").count() == 3
+    counts.collect()
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 3 and "SortAggregate" not in plan
+
