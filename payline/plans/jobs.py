@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES
 from payline.operators import anomalies as anom
+from payline.operators import deliveries, id_repair
 from payline.operators import incentives as inc
+from payline.operators import level_shifts
 from payline.operators import quality as qa
 from payline.operators import ranking as rank
 from payline.operators import reconciliation as rec
@@ -27,7 +29,7 @@ from payline.operators.cleaning import drop_missing, drop_negative
 from payline.operators.joins import enrich_employees as _enrich
 from payline.operators.joins import join_strict as _join_strict
 from payline.operators.joins import join_targets as _join_targets
-from payline.plans import cycle, views
+from payline.plans import cycle, ledger_refresh, views
 from payline.sources import schemas
 from payline.sources.csv import read_sales_csv, replace_tables_csv
 from payline.sources.incentives_table import write_incentives_table as _write_incentives_table
@@ -497,3 +499,26 @@ def multi_year_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
     sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
     ledger = settlements.multi_year_ledger(sales, targets, load_tables(spark, base_dir).employees)
     return settlements.multi_year_payouts(replace_table(ledger, job_folder(spark, "multi_year_ledger", base_dir)))
+
+
+def recover_malformed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the list of malformed employee ids with their matches; return what repairing them changes."""
+    t = load_tables(spark, base_dir)
+    ids = replace_table(id_repair.malformed_ids(t.sales, t.employees), job_folder(spark, "malformed_ids", base_dir))
+    return id_repair.owed_after_repair(t.sales, t.targets, t.employees, ids)
+
+
+def refresh_ledger_by_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ledger without its latest file, add that file, and return what each file changes."""
+    t, path = load_tables(spark, base_dir), job_folder(spark, "refreshed_ledger", base_dir)
+    latest = t.sales.agg(F.max_by("source_file", "row_seq")).first()[0]
+    earlier = RawTables(employees=t.employees, targets=t.targets, sales=t.sales.where(~F.col("source_file").eqNullSafe(latest)))
+    ledger_refresh.store_ledger(earlier, path)
+    if latest is not None:
+        ledger_refresh.add_delivery(t, latest, path)
+    return deliveries.effect_of_each_file(t.sales, t.targets, t.employees)
+
+
+def sales_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting changes of level in three years of monthly sales."""
+    return level_shifts.sales_level_shifts(spark.read.parquet(table_path(base_dir, "sales_history")))

@@ -32,11 +32,17 @@ def publish(spark: SparkSession, folder: str, schemas: dict[str, StructType]) ->
     spark.createDataFrame([line], _PUBLISHED).coalesce(1).write.mode("append").json(f"{path}/published")
 
 
+def published_versions(spark: SparkSession, path: str) -> list[tuple[str, dict[str, StructType]]]:
+    """Folder and schemas of each published version of ``path``, oldest first."""
+    base = path.rstrip("/")
+    lines = spark.read.schema(_PUBLISHED).json(f"{base}/published").orderBy("published_at").collect()
+    return [(f"{base}/versions/{line.version}", {x.section: StructType.fromJson(json.loads(x.schema)) for x in line.sections})
+            for line in lines]
+
+
 def newest_version(spark: SparkSession, path: str) -> tuple[str, dict[str, StructType]]:
     """Folder and schemas of the newest published version of ``path``."""
-    base = path.rstrip("/")
-    newest = spark.read.schema(_PUBLISHED).json(f"{base}/published").orderBy(F.desc("published_at")).first()
-    return f"{base}/versions/{newest.version}", {x.section: StructType.fromJson(json.loads(x.schema)) for x in newest.sections}
+    return published_versions(spark, path)[-1]
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
