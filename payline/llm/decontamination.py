@@ -10,7 +10,8 @@ bulk, so the automaton only walks the stretches between them.
 
 Test items are read in blocks of at most ``BLOCK_WORDS`` words. Each block makes
 one automaton of bounded size, sent to all tasks, and all documents pass it; the
-findings of several blocks are joined per document.
+findings of several blocks are joined per document. Repeated rows stay apart, so the
+result doesn't depend on the number of blocks.
 """
 
 from __future__ import annotations
@@ -78,30 +79,26 @@ class PhraseAutomaton:
 
     def finish(self) -> PhraseAutomaton:
         """Note which items own each window; call once after the last item."""
+        # Suffixes are shorter, so by length each state finds those of its own suffixes ready.
+        by_length = sorted(range(1, len(self.next)), key=self.length.__getitem__)
+        self.at_window = [0] * len(self.next)
+        for state in by_length:
+            up = self.link[state]
+            self.at_window[state] = state if self.length[up] < self.window else self.at_window[up]
         whole: dict[int, dict[int, set]] = {}
         for item, words in self._items:
             for _, state, length in self.walk(words):
                 if length >= self.window:
-                    self.windows.setdefault(self.suffix(state, self.window), set()).add(item)
+                    self.windows.setdefault(self.at_window[state], set()).add(item)
             if len(words) < self.window:
-                whole.setdefault(self.suffix(state, len(words)), {}).setdefault(len(words), set()).add(item)
+                whole.setdefault(state, {}).setdefault(len(words), set()).add(item)
         if whole:
-            for state in range(len(self.next)):
-                up, found = state, []
-                while up > 0:
-                    found += list(whole.get(up, {}).items())
-                    up = self.link[up]
-                if found:
+            for state in by_length:
+                if found := [*whole.get(state, {}).items(), *self.whole.get(self.link[state], ())]:
                     self.whole[state] = found
         self._items = []
         return self
 
-    def suffix(self, state: int, length: int) -> int:
-        """The state of the last ``length`` words of the phrase at ``state``."""
-        while self.length[self.link[state]] >= length:
-            state = self.link[state]
-        return state
-
     def walk(self, words: list[int]) -> Iterator[tuple[int, int, int]]:
         """(position, state, longest matching length) after each word."""
         arcs, link, lengths = self.next, self.link, self.length
@@ -128,7 +125,7 @@ class PhraseAutomaton:
         for at, state, length in self.walk(words):
             if length >= self.window:
                 hit(at + 1 - self.window, at + 1)
-                items |= self.windows[self.suffix(state, self.window)]
+                items |= self.windows[self.at_window[state]]
             for size, owners in self.whole.get(state, ()):
                 if size <= length:
                     hit(at + 1 - size, at + 1)
@@ -151,7 +148,7 @@ def _item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[o
     yield block
 
 
-_FOUND = ("id {key}, n_words long, spans array<struct<begin: long, stop: long, begin_byte: long, stop_byte: long>>, "
+_FOUND = ("id {key}, body_hash long, n_words long, spans array<struct<begin: long, stop: long, begin_byte: long, stop_byte: long>>, "
           "items array<string>")
 
 
@@ -181,10 +178,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
             vocabulary, machine = shared.value
             shortest = min([window, *(size for x in machine.whole.values() for size, _ in x)])
             for batch in batches:
-                n_words, spans, found = [], [], []
+                n_words, spans, found, texts = [], [], [], []
                 for _, data, offsets in text_slices(batch.column("body")):
                     begin, end, rows = word_bounds(data, offsets, ALNUM)
-                    hashes = piece_hash(prefix_hash(data, lower=True), begin, end)
+                    sums = prefix_hash(data, lower=True)
+                    texts.append(piece_hash(sums, offsets[:-1], offsets[1:]))
+                    hashes = piece_hash(sums, begin, end)
                     place = np.searchsorted(vocabulary, hashes)
                     known = np.zeros(len(hashes) + 2, bool)
                     if len(vocabulary):
@@ -205,9 +204,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                         spans.append(marks)
                         found.append(sorted(owners - {None}))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(n_words, pa.int64()),
+                    [batch.column("id"), pa.array(np.concatenate([np.zeros(0, np.uint64), *texts]).view(np.int64)), pa.array(n_words, pa.int64()),
                      pa.array(spans, pa.list_(pa.struct([(x, pa.int64()) for x in ("begin", "stop", "begin_byte", "stop_byte")]))),
-                     pa.array(found, pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
+                     pa.array(found, pa.list_(pa.string()))], ["id", "body_hash", "n_words", "spans", "items"])
 
         parts.append(source.mapInArrow(find, schema))
     found = parts[0]
@@ -224,9 +223,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                     F.element_at(done, -1)["begin_byte"].alias("begin_byte"),
                     F.greatest(F.element_at(done, -1)["stop_byte"], x["stop_byte"]).alias("stop_byte")))))
             .otherwise(F.concat(done, F.array(x))))
-        found = found.groupBy("id").agg(
+        # Rows of one id and text have the same findings; each of them was counted once per block.
+        found = found.groupBy("id", "body_hash").agg(
             F.first("n_words").alias("n_words"), merged.alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            (F.count(F.lit(1)) / len(parts)).cast("int").alias("copies"))
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    found = found.select("id", "n_words", "spans", "items")
     return found.withColumnRenamed("id", key)
 
 
@@ -261,6 +264,19 @@ def decontaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
           for c in docs.columns))
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", window: int = 10,
+                  short_items: float = 0.5) -> DataFrame:
+    """``docs`` without those that quote ``window`` words of a test item, all columns kept.
+
+    Items of fewer words are common phrases in many texts. They count only where they
+    make up more than the share ``short_items`` of a document.
+    """
+    hits = benchmark_hits(docs, items, key, text, window=window).where(F.size("spans") > 0)
+    quoted = F.exists("spans", lambda s: s["stop"] - s["begin"] >= window) | (hit_words() > short_items * F.col("n_words"))
+    out = hits.where(quoted).select(F.col(key).alias("hit_id"))
+    return docs.join(out, docs[key].eqNullSafe(out["hit_id"]), "left_anti")
+
+
 def items_digest(items="items"):
     """SHA-256 of the item ids, comma-joined."""
     return F.sha2(F.array_join(F.col(items), ","), 256)

@@ -31,17 +31,24 @@ from payline.llm.textbytes import NON_SPACE, mix, piece_hash, prefix_hash, text_
 from payline.sources.workspace import run_folder
 
 RING = 1 << 20
-BANDS, ROWS = 32, 6
+#: Coordinates of a signature, and the share of links that its bands may miss.
+SIZE, MISSED = 192, 1e-4
 #: Documents and shingles that a block holds about; a task compares two blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 1_500_000
 
 
+def rows_per_band(percent: int) -> int:
+    """How many coordinates a band has: as many as find all but ``MISSED`` of the links
+    at this similarity. More rows bring fewer false candidates."""
+    agree = percent / 100
+    return max((r for r in (1, 2, 3, 4, 6, 8, 12, 16) if (1 - agree ** r) ** (SIZE // r) <= MISSED), default=1)
+
+
 def _rings() -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and the slices of the shifted one."""
     draw = np.random.default_rng(20)
     first, second = (draw.permutation(RING).astype(np.uint32) for _ in range(2))
-    size = BANDS * ROWS
-    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[:size]]), size)
+    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[:SIZE]]), SIZE)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -57,13 +64,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
         yield np.unique(total)
 
 
-def _signatures(source: DataFrame, words: int) -> DataFrame:
+def _signatures(source: DataFrame, words: int, percent: int) -> DataFrame:
     """``id``, ``n`` shingles, ``set_key`` (two sums that identify the set), ``bands``."""
-    kind = source.schema["id"].dataType.simpleString()
+    kind, in_band = source.schema["id"].dataType.simpleString(), rows_per_band(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, slices = _rings()
-        salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+        salts = mix(np.arange(1, SIZE // in_band + 1, dtype=np.uint64))
         for batch in batches:
             sizes, keys, bands = [], [], []
             for _, data, offsets in text_slices(batch.column("body")):
@@ -76,7 +83,7 @@ def _signatures(source: DataFrame, words: int) -> DataFrame:
                     places = first[(shingles & np.uint64(RING - 1)).astype(np.int64)]
                     signature = np.min([slices[places[k:k + 4096]].min(0) for k in range(0, len(places), 4096)], 0)
                     total = salts
-                    for column in signature.reshape(BANDS, ROWS).T.astype(np.uint64):
+                    for column in signature.reshape(-1, in_band).T.astype(np.uint64):
                         total = mix(total + column)
                     bands.append(total.view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -141,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(_signatures(source, words), "signatures")
+    signed = stored(_signatures(source, words, percent), "signatures")
     sets = signed.where(F.col("n") > 0).groupBy("set_key").agg(F.min("id").alias("id"))
     banded = signed.join(sets.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
     centres = (banded.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("members"))

@@ -78,6 +78,8 @@ def _lexicon(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                          pa.array(np.diff(np.append(start, new.sum())))], ["entry", "toxic", "docs"])
 
     total, toxic = rows.agg(F.count(F.lit(1)), F.sum(F.col("toxic").cast("long"))).first()
+    if not toxic or toxic == total:
+        return np.zeros(0, np.uint64), np.zeros(0)
     share = toxic / total
     a, n = F.col("toxic"), F.col("docs")
     evidence = 2 * (a * F.log(a / (n * share)) + F.when(n > a, (n - a) * F.log((n - a) / (n * (1 - share)))).otherwise(0))
@@ -177,13 +179,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     # The sample's size is bounded by max_rows, so it can go to every task.
     rows = (docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-            .join(F.broadcast(chosen), "id").persist())
+            .join(F.broadcast(chosen), "id").withColumn("set_aside", F.pmod(F.xxhash64("id"), F.lit(3)) == 0).persist())
     try:
         kinds = [r["toxic"] for r in rows.select("toxic").distinct().collect()]
         if len(kinds) < 2:
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), None, None, float(sum(kinds)))
-        entries, odds = _lexicon(rows)
-        described = _described(rows, entries, odds).withColumn("set_aside", F.pmod(F.xxhash64("id"), F.lit(3)) == 0).persist()
+        # Rows set aside for the calibration teach neither the lexicon nor the trees.
+        entries, odds = _lexicon(rows.where(~F.col("set_aside")))
+        described = _described(rows, entries, odds).persist()
         try:
             trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2,
                                   seed=seed).fit(described.where(~F.col("set_aside")))

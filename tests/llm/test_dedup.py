@@ -71,7 +71,7 @@ def edited_copies(n=120):
     return out
 
 
-@pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
+@pytest.mark.parametrize("words,percent", [(3, 85), (5, 80), (3, 50)])
 def test_near_groups(spark, table, odd_docs, words, percent):
     copies = spark.createDataFrame(edited_copies(), "doc_id long, text string")
     for docs in (table("documents"), odd_docs, copies):

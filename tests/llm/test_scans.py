@@ -1,6 +1,7 @@
 """Benchmark passages, licence statements and personal data against plain Python."""
 
 import re
+import time
 
 import pytest
 
@@ -50,6 +51,36 @@ def test_benchmark_hits(spark, table, odd_docs, monkeypatch, block_words):
         assert {i: (r.n_words, r.hit, r["items"]) for i, r in rows(found).items()} == expected
 
 
+def test_repeated_and_null_ids_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c x"), (1, "a b c x"), (1, "x"), (None, "d e f"), (None, "d e f a b c"), (2, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, "x")], "item_id long, text string")
+    found = []
+    for words in (200_000, 2):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", words)
+        hits = decontamination.benchmark_hits(docs, items, window=3)
+        found.append(sorted((str(r.doc_id), r.n_words, str(r.spans), tuple(r["items"])) for r in hits.collect()))
+    assert found[0] == found[1] and len(found[0]) == 6
+
+
+def test_a_long_run_of_one_word_is_learnt_in_linear_time():
+    machine = decontamination.PhraseAutomaton(10)
+    machine.add("long", [1] * 30_000)
+    machine.add("short", [1, 1])
+    started = time.process_time()
+    machine.finish()
+    assert time.process_time() - started < 5
+    assert machine.search([1] * 12 + [2, 1, 1]) == ([(0, 12), (13, 15)], {"long", "short"})
+
+
+def test_short_items_drop_only_documents_they_fill(spark):
+    long_item = " ".join("abcdefghijkl")
+    docs = spark.createDataFrame([(1, "see " + long_item), (2, "in general this is fine"), (3, "In general"), (4, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, long_item), (2, "in general"), (3, "")], "item_id long, text string")
+    assert set(rows(decontamination.without_leaks(docs, items))) == {2, 4}
+
+
 def test_passages_are_cut_or_their_documents_dropped(spark):
     docs = spark.createDataFrame([(1, "Début a b c fin."), (2, "a b c"), (3, None), (4, "clean")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "A b C")], "item_id long, text string")
