@@ -34,12 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that quote a test item.
+    """Leave out documents that quote ten words of a test item.
 
     Text around a quoted item tends to discuss it, so the whole document goes.
     """
     items = spark.read.parquet(table_path(folder, "benchmark"))
-    return decontamination.decontaminated(docs, items, window=10, max_coverage=0)
+    return decontamination.without_leaks(docs, items, window=10)
 
 
 def split_into_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
