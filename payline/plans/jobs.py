@@ -16,11 +16,11 @@ from payline.config import DEFAULT_RULES
 from payline.operators import anomalies as anom
 from payline.operators import deliveries, id_repair
 from payline.operators import incentives as inc
-from payline.operators import level_shifts
+from payline.operators import level_shifts, planning
 from payline.operators import quality as qa
 from payline.operators import ranking as rank
 from payline.operators import reconciliation as rec
-from payline.operators import settlements
+from payline.operators import settlements, statements
 from payline.operators import synthetic as syn
 from payline.operators import timeliness
 from payline.operators.cleaning import clean_sales as _clean_sales
@@ -522,3 +522,17 @@ def refresh_ledger_by_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lasting changes of level in three years of monthly sales."""
     return level_shifts.sales_level_shifts(spark.read.parquet(table_path(base_dir, "sales_history")))
+
+
+def commission_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store what each cycle changed and the statements of three years; return the statements."""
+    sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
+    folder = job_folder(spark, "commission_statements", base_dir)
+    changes = replace_table(statements.changes_by_cycle(sales, targets), f"{folder}/changes")
+    return replace_table(statements.commission_statements(changes), f"{folder}/statements")
+
+
+def allocate_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Targets that grow the sales of 2026 by 5% within the bands of the roles."""
+    sales = spark.read.parquet(table_path(base_dir, "sales_history"))
+    return planning.allocate_targets(sales, load_tables(spark, base_dir).employees, year=2026)

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("employees", "monthly_sales", "monthly_targets")
+TABLES = ("employees", "monthly_sales", "monthly_targets", "sales_history", "target_history")
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
