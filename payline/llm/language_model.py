@@ -1,252 +1,237 @@
 """Scoring text with an n-gram model in the form of a backoff automaton.
 
-Word counts come from all training documents. Word sequences that make up at
-least ``MIN_SHARE`` of the corpus become states. A state has an arc for every
-word that often follows it, with the smoothed log probability, and a failure
-arc, with a weight, to the state of its sequence less the first word. A text is
-read once from left to right: each word adds the weights of the failure arcs
-taken and of the arc found.
-
-A share of at least 1/n can be reached by at most n words or sequences. So the
-automaton and the table of common words have a fixed size bound however large
-the corpus is. Counts of all other words stay distributed, and the rare words of
-each document are looked up by a join.
+Every sequence of up to ``ORDER`` words of the training texts is in the model;
+none is left out for being rare, so the model grows with the corpus. A sequence
+is a state. It has an arc for each word that followed it, with the smoothed
+probability, and a failure arc, with a weight, to the sequence less its first
+word.
+
+No machine holds the whole automaton. Documents are stored in blocks of about
+``BLOCK_WORDS`` words. Each block asks for the counts of its own distinct
+sequences, which are added up by ranges of their hashes, and gets them back in
+the order it asked. That is the part of the automaton that the block's texts can
+reach. They are then read once from left to right.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payline.llm.textbytes import NON_SPACE, piece_hash, prefix_hash, text_slices, word_bounds
+from payline.llm.textbytes import NON_SPACE, mix, piece_hash, prefix_hash, text_slices, word_bounds
 from payline.sources.workspace import run_folder
 
-#: Words of at least this share of the corpus are common: at most a million.
-COMMON_SHARE = 1e-6
-#: Sequences of at least this share become states: at most 200,000 of each length.
-MIN_SHARE = 5e-6
 ORDER = 3
-DISCOUNT = 0.75
 PSEUDO_COUNT = 0.1
+#: How many observations the shorter sequence's prediction is worth in a state.
+PRIOR = 20.0
+BLOCK_WORDS = 3_000_000
+#: Sequences whose counts one task adds up at a time, on average.
+RANGE_SEQUENCES = 4_000_000
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-_COMBINED_TOKENS = 2_000_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_LEARNT = np.uint64(1)
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(word hashes with an end after each text, row bounds), slice by slice."""
-    for _, data, offsets in text_slices(column):
+def _packed(values: np.ndarray) -> bytes:
+    """Integers by byte position, compressed: the upper bytes are mostly equal."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(pa.py_buffer(planes), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, word hashes with an end after each text, row bounds), slice by slice."""
+    for first, data, offsets in text_slices(column):
         begin, end, rows = word_bounds(data, offsets, NON_SPACE)
         words = piece_hash(prefix_hash(data, lower=True), begin, end)
-        yield np.insert(words, rows[1:], END), rows + np.arange(len(rows))
+        yield first, np.insert(words, rows[1:], END), rows + np.arange(len(rows))
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents (``id``, ``body``, ``learn``) as blocks: their ids, lengths in
+    words, which to learn from, the distinct words, and the texts as numbers of these."""
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, learn, lengths, held = [], [], [], []
+
+        def block() -> pa.RecordBatch:
+            words, number, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+            often = np.argsort(-n, kind="stable")
+            rank = np.empty(len(words), np.int64)
+            rank[often] = np.arange(len(words))
+            row = [[uuid.uuid4().hex], [pa.concat_arrays(ids).to_pylist()], [pa.concat_arrays(learn).to_pylist()],
+                   [np.concatenate(lengths)], [words[often].tobytes()], [_packed(rank[number])], [len(number)]]
+            for part in (ids, learn, lengths, held):
+                part.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, None if k != 1 else pa.list_(id_type)) for k, values in enumerate(row)],
+                ["block", "ids", "learn", "lengths", "words", "texts", "n"])
+
+        for batch in batches:
+            id_type = batch.schema.field("id").type
+            for first, tokens, rows in _tokens(batch.column("body")):
+                ids.append(batch.column("id").slice(first, len(rows) - 1))
+                learn.append(batch.column("learn").slice(first, len(rows) - 1))
+                lengths.append(np.diff(rows))
+                held.append(tokens)
+                if sum(map(len, held)) >= BLOCK_WORDS:
+                    yield block()
+        if held:
+            yield block()
+
+    return docs.mapInArrow(gather, f"block string, ids array<{kind}>, learn array<boolean>, lengths array<long>, "
+                                   "words binary, texts binary, n long")
+
+
+def _texts(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a stored block and the length of each text."""
+    words = np.frombuffer(block["words"], np.uint64)
+    return words[_unpacked(block["texts"], block["n"]).astype(np.int64)], np.array(block["lengths"], np.int64)
+
 
+def sequences(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``ORDER``: the places where a sequence that long ends
+    without reaching into the text before, and its even hash."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = tokens
+    for length in range(1, ORDER + 1):
+        where = np.flatnonzero(place >= length - 1)
+        yield where, keys[where] & ~_LEARNT
+        keys = np.concatenate([keys[:1], mix(keys[:-1] * _STEP + tokens[1:])])
 
-def _counted(docs: DataFrame, keys) -> DataFrame:
-    """``token`` and ``n`` for all that ``keys`` finds in the tokens of ``docs``;
-    each task joins its own before they are exchanged."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def _first_of_each(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
-        def joined() -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["token", "n"])
 
+def _asked(blocks: DataFrame, ranges: int) -> DataFrame:
+    """The distinct sequences of every block, by length and range of hashes, with
+    how often the block's training texts hold them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = batch.slice(k, 1).to_pylist()[0]
+                tokens, lengths = _texts(block)
+                learnt = np.repeat(np.array([bool(x) for x in block["learn"]], np.uint64), lengths)
+                for length, (where, keys) in enumerate(sequences(tokens, lengths), 1):
+                    ordered = np.sort(keys | learnt[where])
+                    begin = _first_of_each(ordered & ~_LEARNT)
+                    if not len(begin):
+                        continue
+                    counts = np.add.reduceat(ordered & _LEARNT, begin)
+                    keys = ordered[begin] & ~_LEARNT
+                    part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                    cuts = [*_first_of_each(part).tolist(), len(part)]
+                    rows = [(length, int(part[a]), block["block"], b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+                             _packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["length", "part", "block", "n", "keys", "counts"])
+
+    return blocks.mapInArrow(ask, "length long, part long, block string, n long, keys binary, counts binary")
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answer all blocks that ask for sequences of one length and range with the
+    counts over all blocks. The first answer also carries their sum and number."""
+    rows = asked.select(["n", "keys", "counts"]).to_pylist()
+    keys = [np.cumsum(_unpacked(r["keys"], r["n"]), dtype=np.uint64) for r in rows]
+    known = np.sort(np.concatenate(keys))
+    known = known[_first_of_each(known)]
+    sums = np.zeros(len(known), np.uint64)
+    places = [np.searchsorted(known, k) for k in keys]
+    for place, r in zip(places, rows):
+        sums[place] += _unpacked(r["counts"], r["n"])
+    rest = [0] * (len(rows) - 1)
+    return pa.table({
+        "length": asked["length"], "part": asked["part"], "block": asked["block"], "n": asked["n"],
+        "counts": pa.array([_packed(sums[place]) for place in places], pa.binary()),
+        "total": pa.array([int(sums.sum()), *rest], pa.int64()), "distinct": pa.array([int((sums > 0).sum()), *rest], pa.int64())})
+
+
+def log_probabilities(counts: list[np.ndarray], mass: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of every word, alone and after the words before it.
+
+    ``counts`` has, for each length, how often training texts hold the sequence
+    that ends at each word; -1 where that would begin before the text. A state
+    seen n times keeps PRIOR / (n + PRIOR) for its failure arc. A word that never
+    followed it takes that arc; the arc of one that did adds its own share.
+    """
+    alone = (counts[0] + PSEUDO_COUNT) / mass
+    chance = alone.copy()
+    for shorter, longer in zip(counts, counts[1:]):
+        inside = np.flatnonzero(longer >= 0)
+        state = shorter[inside - 1]
+        chance[inside] = (longer[inside] + PRIOR * chance[inside]) / (state + PRIOR)
+    return np.log10(alone), np.log10(chance)
+
+
+def _scored(blocks: DataFrame, total: int, distinct: int) -> DataFrame:
+    """One row per document of the blocks, given the ``answers`` to each."""
+    kind = blocks.schema["ids"].dataType.elementType.simpleString()
+    mass = total + PSEUDO_COUNT * (distinct + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, rows in _tokens(batch.column("body")):
-                held.append(keys(tokens, rows))
-                size += len(held[-1])
-                if size >= _COMBINED_TOKENS:
-                    yield joined()
-                    size = 0
-        yield joined()
-
-    return docs.select("body").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
-def _sorted_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, sorted, and counts of a table of bounded size."""
-    table = rows.select("token", "n").toArrow()
-    keys, n = (np.asarray(table.column(c).to_numpy(), np.int64) for c in ("token", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], n[order]
-
-
-def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position of each value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(values), -1)
-    place = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[place] == values, place, -1)
-
-
-@dataclass
-class Sequences:
-    """Frequent sequences by length; longer ones are keyed by the number of the
-    sequence without its last word, and that word's number."""
-
-    keys: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-
-    def ending(self, tokens: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        """For each length, the number of the sequence that ends at each word, or -1."""
-        words = _find(self.keys[0], tokens)
-        out = [words]
-        for keys in self.keys[1:]:
-            out.append(_find(keys, self.candidates(out[-1], words, rows)))
-            out[-1][rows[:-1]] = -1
-        return out
-
-    @staticmethod
-    def candidates(shorter: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Keys of the sequences one longer; all ones where a part is not frequent,
-        as then the whole cannot be, or where it would begin in the text before."""
-        keys = np.full(len(words), np.uint64(2**64 - 1))
-        whole = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0)) + 1
-        keys[whole] = (shorter[whole - 1].astype(np.uint64) << np.uint64(32)) | words[whole].astype(np.uint64)
-        keys[rows[:-1]] = np.uint64(2**64 - 1)
-        return keys
-
-
-def _frequent_sequences(train: DataFrame, common: tuple[np.ndarray, np.ndarray], total: int) -> Sequences:
-    least = max(2, total * MIN_SHARE)
-    often = common[1] >= least
-    found = Sequences([common[0][often]], [common[1][often]])
-    for _ in range(1, ORDER):
-
-        def longer(tokens: np.ndarray, rows: np.ndarray, found=found) -> np.ndarray:
-            ending = found.ending(tokens, rows)
-            keys = found.candidates(ending[-1], ending[0], rows)
-            return keys[keys != np.uint64(2**64 - 1)]
-
-        keys, counts = _sorted_counts(_counted(train, longer).where(F.col("n") >= least))
-        found = Sequences([*found.keys, keys], [*found.counts, counts])
-    return found
-
-
-@dataclass
-class BackoffAutomaton:
-    """``arcs[state << 32 | word]`` is (log probability, next state); ``fail`` and
-    ``weight`` belong to the failure arcs, ``to_root`` sums the weights to state 0."""
-
-    words: np.ndarray
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int]
-    weight: list[float]
-    to_root: list[float]
-
-    def score(self, words: list[int], alone: list[float]) -> float:
-        """Log10 probability of a text; ``alone`` has each word's own, which is
-        used where no state knows the word (number -1)."""
-        arcs, fail, weight, to_root = self.arcs, self.fail, self.weight, self.to_root
-        total, state = 0.0, 0
-        for word, own in zip(words, alone):
-            if word < 0:
-                total += to_root[state] + own
-                state = 0
-                continue
-            arc = arcs.get(state << 32 | word)
-            while arc is None:
-                total += weight[state]
-                state = fail[state]
-                arc = arcs.get(state << 32 | word)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def build_automaton(found: Sequences, own: np.ndarray) -> BackoffAutomaton:
-    """Smooth by absolute discounting. What a state takes off its arcs, and what
-    rarer words had, goes to the next shorter state. ``own`` are the words'
-    probabilities without context."""
-    first = np.cumsum([1, *map(len, found.keys)])
-    fail, kept = [0] + [0] * len(found.keys[0]), np.zeros(first[-1])
-    seen = np.concatenate([[1], *found.counts]).astype(float)
-    parts = []
-    for length in range(1, len(found.keys)):
-        keys = found.keys[length]
-        before, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
-        state = before + first[length - 1]
-        np.add.at(kept, state, found.counts[length] - DISCOUNT)
-        parts.append((state, word))
-    left = 1 - kept / seen
-    arcs = {k: (p, k + 1) for k, p in enumerate(own.tolist())}
-    for length, (state, word) in enumerate(parts, 1):
-        for k, (s, w, n) in enumerate(zip(state.tolist(), word.tolist(), found.counts[length].tolist())):
-            shorter = arcs[fail[s] << 32 | w]
-            arcs[s << 32 | w] = ((n - DISCOUNT) / seen[s] + left[s] * shorter[0], int(first[length]) + k)
-            fail.append(shorter[1])
-    weight = np.log10(np.maximum(left, 1e-12)).tolist()
-    weight[0] = 0.0
-    to_root = [0.0]
-    for state in range(1, len(fail)):
-        to_root.append(weight[state] + to_root[fail[state]])
-    return BackoffAutomaton(found.keys[0], {k: (float(np.log10(p)), s) for k, (p, s) in arcs.items()}, fail, weight, to_root)
-
-
-def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log probability of every text in ``docs`` by a model of the texts in ``train``.
+            for k in range(batch.num_rows):
+                block = batch.slice(k, 1).to_pylist()[0]
+                tokens, lengths = _texts(block)
+                answers = sorted(block["answers"], key=lambda a: (a["length"], a["part"]))
+                counts = []
+                for length, (where, keys) in enumerate(sequences(tokens, lengths), 1):
+                    order = np.argsort(keys)
+                    runs = np.diff(_first_of_each(keys[order]), append=len(keys))
+                    found = [_unpacked(a["counts"], a["n"]) for a in answers if a["length"] == length]
+                    counts.append(np.full(len(tokens), -1.0))
+                    if found:
+                        counts[-1][where[order]] = np.repeat(np.concatenate(found), runs)
+                starts = np.cumsum(lengths) - lengths
+                alone, chained = log_probabilities(counts, mass)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids").slice(k, 1).flatten(), batch.column("learn").slice(k, 1).flatten(), pa.array(lengths),
+                     pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(alone, starts)), pa.array(np.add.reduceat(chained, starts))],
+                    ["id", "learn", "n_tokens", "n_known", "base_score", "score"])
+
+    return blocks.mapInArrow(score, f"id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double")
+
+
+def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log probability of every text by a model of those rows for which ``learn`` is true.
 
     Words are lower-cased runs between ASCII white space; each text ends with one
-    end word. Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (each word on its own, with 0.1 added to all
-    counts) and ``score`` (the automaton's), both log10. Null text is empty and
-    has only its end. Without training texts both scores are 0.
-    ``docs`` needs unique ids.
+    end word. Returns ``key``, ``learnt`` (whether the row was learnt from),
+    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    ``base_score`` (each word on its own, with 0.1 added to all counts) and
+    ``score`` (the automaton's), both log10. Null text is empty and has only its
+    end. Without training texts both scores are 0. Every row gives one row, with
+    repeated or null ids too; an empty table gives none. A text longer than a
+    block is a block of its own.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    train = train.select(F.col(text).alias("body"))
-    _counted(train, lambda tokens, rows: tokens).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    mass = total + PSEUDO_COUNT * (distinct + 1)
-    common = _sorted_counts(counts.where(F.col("n") >= max(1.0, total * COMMON_SHARE)))
-    found = _frequent_sequences(train, common, total)
-    machine = build_automaton(found, (found.counts[0] + PSEUDO_COUNT) / mass)
-    shared = spark.sparkContext.broadcast((machine, common[0], np.log10((common[1] + PSEUDO_COUNT) / mass)))
-
-    kind = docs.schema[key].dataType.simpleString()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, words, own = shared.value
-        for batch in batches:
-            sums, rare, ends = [], [], [0]
-            for tokens, rows in _tokens(batch.column("body")):
-                place = _find(words, tokens)
-                alone = np.where(place >= 0, own[place] if len(own) else 0.0, 0.0)
-                number = _find(machine.words, tokens)
-                for a, b in zip(rows[:-1], rows[1:]):
-                    missing = tokens[a:b][place[a:b] < 0]
-                    sums.append((b - a, b - a - len(missing), alone[a:b].sum(),
-                                 machine.score(number[a:b].tolist(), alone[a:b].tolist())))
-                    rare.append(missing.view(np.int64))
-                    ends.append(ends[-1] + len(missing))
-            n, known, base, score = zip(*sums) if sums else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(score, pa.float64()),
-                 pa.ListArray.from_arrays(np.array(ends, np.int32), np.concatenate([np.zeros(0, np.int64), *rare]))],
-                ["id", "n_tokens", "known", "base", "model", "rare"])
-
-    docs.select(F.col(key).alias("id"), F.col(text).alias("body")).mapInArrow(
-        read, f"id {kind}, n_tokens long, known long, base double, model double, rare array<long>",
-    ).write.parquet(f"{folder}/read")
-    texts = spark.read.parquet(f"{folder}/read")
-    # A rare word has the same probability in both scores. Unseen words are set
-    # first, so only seen ones are looked up.
-    unseen = float(np.log10(PSEUDO_COUNT / mass))
-    seen = (texts.select("id", F.explode("rare").alias("token")).join(counts, "token")
-            .groupBy("id").agg(F.count(F.lit(1)).alias("seen"),
-                               F.sum(F.log10(F.col("n") + PSEUDO_COUNT) - F.log10(F.lit(PSEUDO_COUNT))).alias("more")))
-    more = F.size("rare") * F.lit(unseen) + F.coalesce("more", F.lit(0.0))
-    return texts.join(seen, "id", "left").select(
-        F.col("id").alias(key), "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+    _blocks(docs.select(F.col(key).alias("id"), F.col(text).alias("body"), F.coalesce(learn, F.lit(False)).alias("learn"))
+            ).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    words = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    (_asked(blocks, 1 + words // RANGE_SEQUENCES).groupBy("length", "part")
+     .applyInArrow(_add_up, "length long, part long, block string, n long, counts binary, total long, distinct long")
+     .write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
+    total, distinct = counts.where("length = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct"))).first()
+    answers = counts.groupBy("block").agg(F.collect_list(F.struct("length", "part", "n", "counts")).alias("answers"))
+    return _scored(blocks.join(answers, "block"), total, distinct).select(
+        F.col("id").alias(key), F.col("learn").alias("learnt"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "base_score", "score")

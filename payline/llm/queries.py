@@ -92,9 +92,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a tenth of the documents is never learnt from."""
-    docs, held_out = _table(spark, folder, "documents"), _share("doc_id", 10) == 0
-    scored = language_model.score_documents(docs, docs.where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scored = language_model.score_documents(_table(spark, folder, "documents"), learn=_share("doc_id", 10) != 0)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
