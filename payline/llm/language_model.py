@@ -29,14 +29,16 @@ from payline.sources.workspace import run_folder
 ORDER = 3
 PSEUDO_COUNT = 0.1
 #: How many observations the shorter sequence's prediction is worth in a state.
-PRIOR = 20.0
-BLOCK_WORDS = 3_000_000
+PRIOR = 60.0
+BLOCK_WORDS = 2_000_000
 #: Sequences whose counts one task adds up at a time, on average.
-RANGE_SEQUENCES = 4_000_000
+RANGE_SEQUENCES = 3_000_000
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LEARNT = np.uint64(1)
+#: Longer sequences are told apart by 56 bits, which makes their sorted hashes a byte shorter to send.
+_UPPER = np.uint64(2**64 - 2**8)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -108,7 +110,7 @@ def sequences(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndar
     keys = tokens
     for length in range(1, ORDER + 1):
         where = np.flatnonzero(place >= length - 1)
-        yield where, keys[where] & ~_LEARNT
+        yield where, keys[where] & (~_LEARNT if length == 1 else _UPPER)
         keys = np.concatenate([keys[:1], mix(keys[:-1] * _STEP + tokens[1:])])
 
 
