@@ -30,7 +30,7 @@ ORDER = 3
 PSEUDO_COUNT = 0.1
 #: How many observations the shorter sequence's prediction is worth in a state.
 PRIOR = 60.0
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_500_000
 #: Sequences whose counts one task adds up at a time, on average.
 RANGE_SEQUENCES = 3_000_000
 #: Stands for the end of a text, which counts as a word.
@@ -163,6 +163,16 @@ def _add_up(asked: pa.Table) -> pa.Table:
         "total": pa.array([int(sums.sum()), *rest], pa.int64()), "distinct": pa.array([int((sums > 0).sum()), *rest], pa.int64())})
 
 
+def _by_place(where: np.ndarray, keys: np.ndarray, answers: list[dict], n: int) -> np.ndarray:
+    """The answered count of the sequence that ends at each of ``n`` words, or -1."""
+    counts = np.full(n, -1.0)
+    if len(keys):
+        order = np.argsort(keys)
+        runs = np.diff(_first_of_each(keys[order]), append=len(keys))
+        counts[where[order]] = np.repeat(np.concatenate([_unpacked(a["counts"], a["n"]) for a in answers]), runs)
+    return counts
+
+
 def log_probabilities(counts: list[np.ndarray], mass: float) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probability of every word, alone and after the words before it.
 
@@ -191,14 +201,8 @@ def _scored(blocks: DataFrame, total: int, distinct: int) -> DataFrame:
                 block = batch.slice(k, 1).to_pylist()[0]
                 tokens, lengths = _texts(block)
                 answers = sorted(block["answers"], key=lambda a: (a["length"], a["part"]))
-                counts = []
-                for length, (where, keys) in enumerate(sequences(tokens, lengths), 1):
-                    order = np.argsort(keys)
-                    runs = np.diff(_first_of_each(keys[order]), append=len(keys))
-                    found = [_unpacked(a["counts"], a["n"]) for a in answers if a["length"] == length]
-                    counts.append(np.full(len(tokens), -1.0))
-                    if found:
-                        counts[-1][where[order]] = np.repeat(np.concatenate(found), runs)
+                counts = [_by_place(where, keys, [a for a in answers if a["length"] == length], len(tokens))
+                          for length, (where, keys) in enumerate(sequences(tokens, lengths), 1)]
                 starts = np.cumsum(lengths) - lengths
                 alone, chained = log_probabilities(counts, mass)
                 yield pa.RecordBatch.from_arrays(
