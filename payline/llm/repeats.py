@@ -210,8 +210,11 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     crowded = wanted.groupBy("anchor").count().where(F.col("count") > PACK).select("anchor", F.lit(True).alias("crowded"))
     crowded.write.parquet(f"{folder}/crowded")
     crowded = spark.read.parquet(f"{folder}/crowded")
-    texts = _texts_around(source, wanted.join(F.broadcast(crowded), "anchor", "left")
-                          .withColumn("crowded", F.coalesce("crowded", F.lit(False))))
+    # Stored, as up to three jobs read them and each would send all documents again. Crowded anchors are at most
+    # one in PACK of the wanted ones; Spark decides by their size whether to broadcast them.
+    _texts_around(source, wanted.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+                  ).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
     packs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted.count() // PACK)
     kind = docs.schema[key].dataType.simpleString()
     found = (texts.where(~F.col("crowded")).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
