@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES
 from payline.operators import anomalies as anom
-from payline.operators import deliveries, id_repair
+from payline.operators import deliveries, forecast, id_repair
 from payline.operators import incentives as inc
 from payline.operators import level_shifts, planning
 from payline.operators import quality as qa
@@ -536,3 +536,11 @@ def allocate_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Targets that grow the sales of 2026 by 5% within the bands of the roles."""
     sales = spark.read.parquet(table_path(base_dir, "sales_history"))
     return planning.allocate_targets(sales, load_tables(spark, base_dir).employees, year=2026)
+
+
+def forecast_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store what was paid per employee and month in three years; return the forecast of 2026 beside it."""
+    sales, targets = (spark.read.parquet(table_path(base_dir, name)) for name in ("sales_history", "target_history"))
+    employees = load_tables(spark, base_dir).employees
+    paid = forecast.monthly_payouts(settlements.multi_year_ledger(sales, targets, employees), targets)
+    return forecast.forecast_payouts(replace_table(paid, job_folder(spark, "monthly_payouts", base_dir)), employees, year=2026)

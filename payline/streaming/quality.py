@@ -3,9 +3,9 @@
 Running counts: every micro-batch writes its own counts into a folder keyed
 by batch id, replacing that folder if the batch is replayed after a restart,
 so the running totals (the sum over batch folders) never count a row twice.
-Repeated rows need memory of every row seen so far; that is Spark's
-deduplication state, keyed by the business columns and spread over the
-state-store partitions, which a second query keeps beside the counting one.
+Repeated rows need memory of every row seen so far: each batch also stores the
+distinct rows that no earlier batch had. One query does both, so the counts
+always speak of the same files.
 
 Alerts: each arriving row with a missing or negative amount becomes one alert
 per matching employee row, through a stream-static join, written by the file
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import grouped_whole, is_valid_month
-from payline.operators.joins import attach_employees_exact
+from payline.operators.joins import attach_employees_exact, join_null_safe
 from payline.sources import schemas
 from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
 
@@ -37,39 +37,46 @@ def batch_counts(batch: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFr
                      F.count_if(~is_valid_month("month", rules.months)).alias("n_invalid_months"))
 
 
-def _writer(folder: str, make):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        make(batch).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return write
+def _new_rows(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Distinct rows of the batch that no earlier one stored under ``seen``.
+
+    The stored rows are first reduced to those in the batch. For a small batch that is
+    a broadcast join, which Spark picks by size, so they are read but not exchanged.
+    """
+    columns = list(schemas.SALES_COLUMNS)
+    rows = batch.select(*columns).distinct()
+    if batch_id == 0:
+        return rows
+    earlier = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select(*columns)
+    return join_null_safe(rows, join_null_safe(earlier, rows, columns, "left_semi"), columns, "left_anti")
 
 
 def track_validation_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                             files_per_batch: int = FILES_PER_BATCH, rules: PayoutRules = DEFAULT_RULES) -> None:
     """Update the running counts with every sales file that has arrived."""
-    feed = sales_feed(spark, source, files_per_batch)
-    counting = (feed.writeStream.foreachBatch(_writer(f"{out}/counts", lambda b: batch_counts(b, rules)))
-                .option("checkpointLocation", f"{checkpoint}/counts")
-                .trigger(availableNow=True).start())
-    distinct = (feed.dropDuplicates(list(schemas.SALES_COLUMNS))
-                .writeStream.foreachBatch(_writer(f"{out}/distinct",
-                                                  lambda b: b.agg(F.count(F.lit(1)).alias("n_distinct"))))
-                .option("checkpointLocation", f"{checkpoint}/distinct")
-                .outputMode("append")
-                .trigger(availableNow=True).start())
-    run_until_caught_up(counting)
-    run_until_caught_up(distinct)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            slice_of = f"{out}/seen/batch_id={batch_id}"
+            _new_rows(spark, batch, f"{out}/seen", batch_id).write.mode("overwrite").parquet(slice_of)
+            new = spark.read.schema(batch.select(*schemas.SALES_COLUMNS).schema).parquet(slice_of).count()
+            (batch_counts(batch, rules).withColumn("n_distinct", F.lit(new).cast("long"))
+             .coalesce(1).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(sales_feed(spark, source, files_per_batch).writeStream.foreachBatch(count)
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def validation_counts(spark: SparkSession, out: str) -> DataFrame:
     """The running counts as of the last committed micro-batch."""
     counts = spark.read.parquet(f"{out}/counts").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-          for c in ("n_rows", "n_missing", "n_negative", "n_invalid_months")])
-    distinct = spark.read.parquet(f"{out}/distinct").agg(
-        F.coalesce(F.sum("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"))
-    both = counts.withColumn("_one", F.lit(1)).join(distinct.withColumn("_one", F.lit(1)), "_one")
-    return both.select("n_rows", "n_missing", (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates"),
-                       "n_negative", "n_invalid_months")
+          for c in ("n_rows", "n_missing", "n_negative", "n_invalid_months", "n_distinct")])
+    return counts.select("n_rows", "n_missing", (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates"),
+                         "n_negative", "n_invalid_months")
 
 
 def quality_alerts(feed: DataFrame, employees: DataFrame) -> DataFrame:
