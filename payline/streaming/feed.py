@@ -8,8 +8,12 @@ sequence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payline.operators.joins import join_null_safe
 from payline.sources import schemas
 from payline.sources.tables import ingest_sales
 
@@ -25,6 +29,18 @@ def sales_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PE
     return ingest_sales(raw)
 
 
+def not_stored_before(spark: SparkSession, rows: DataFrame, stored: str, batch_id: int, columns: Sequence[str]) -> DataFrame:
+    """``rows`` of a batch whose ``columns`` no earlier batch has stored under ``stored``.
+
+    The stored rows are first reduced to those in the batch. For a small batch that is
+    a broadcast join, which Spark picks by size, so they are read but not exchanged.
+    """
+    if batch_id == 0:
+        return rows
+    earlier = spark.read.parquet(stored).where(F.col("batch_id") < batch_id).select(*columns)
+    return join_null_safe(rows, join_null_safe(earlier, rows, columns, "left_semi"), columns, "left_anti")
+
+
 def run_until_caught_up(query) -> None:
     """Wait for an ``availableNow`` query to process everything present, and
     surface its failure if it had one."""

@@ -1,18 +1,17 @@
 """The payout ledger and monthly totals, kept current as sales arrive.
 
-Keep-first in a stream is keyed state: for each (emp_id, month), NULL equal to
-NULL, the first arrived row decides and every later row of that key
-(corrections, late submissions, exact resubmissions) is ignored, even when
-the decided row has no valid amount. Within one micro-batch the first
-arrived row is the one with the smallest ``sale_id``. The state holds one
-small value per key and is checkpointed with the query, so a restart resumes
-with every earlier decision intact.
+Keep-first in a stream: for each (emp_id, month), NULL equal to NULL, the first
+arrived row decides and every later row of that key (corrections, late
+submissions, exact resubmissions) is ignored, even when the decided row has no
+valid amount. Within one micro-batch the first arrived row is the one with the
+smallest ``sale_id``. The deciding rows are stored batch by batch beside the
+ledger, so a restart resumes with every earlier decision intact.
 
 A decision is final once made and the targets and employees are static, so
 each key's ledger rows are produced exactly once, in the batch that decided
-the key. Each micro-batch therefore writes its own slice of the ledger (and
-its own monthly deltas) under its batch id, replacing the slice if the batch
-is replayed after a stop: the ledger holds one decision per key, and no fact
+the key. Each micro-batch therefore writes its own slice of the decisions, of the
+ledger and of the monthly deltas under its batch id, replacing the slices if the
+batch is replayed after a stop: the ledger holds one decision per key, and no fact
 is lost or stored twice. Monthly totals are sums of the deltas: an employee
 is paid for a month label through one key only, so distinct employees per
 month add up across batches too.
@@ -22,33 +21,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import calendar_sort_keys, exact_sum, money_even, zero_if_null
-from payline.operators.cleaning import drop_missing, drop_negative
+from payline.operators.cleaning import SALES_KEY, drop_missing, drop_negative
 from payline.operators.incentives import LEDGER_COLUMNS, incentive_detail
 from payline.operators.joins import enrich_employees, join_targets
-from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
-from payline.streaming.first_arrival import earliest_per_key, first_arrival
+from payline.streaming.feed import FILES_PER_BATCH, not_stored_before, run_until_caught_up, sales_feed
 
-DECISION = StructType([StructField("sale_id", LongType()), StructField("emp_id", StringType()),
-                       StructField("month", StringType()), StructField("sales", DoubleType())])
-DECIDED = StructType([StructField("sale_id", LongType())])
 
-
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """The deciding row of each (emp_id, month), emitted when the key first arrives.
-
-    Each task first keeps only the earliest row per key of every chunk it reads,
-    so a hot key is cut down before the keyed shuffle into the state step.
-    """
-    return (feed.select("sale_id", "emp_id", "month", "sales")
-                .mapInPandas(earliest_per_key, DECISION)
-                .groupBy("emp_id", "month")
-                .applyInPandasWithState(first_arrival, DECISION, DECIDED, "append",
-                                        GroupStateTimeout.NoTimeout))
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The first row of each (emp_id, month) in a micro-batch. Each task sends one row per
+    key, so a key with many rows is cut down before the shuffle."""
+    return (batch.groupBy(*SALES_KEY)
+                 .agg(F.min("sale_id").alias("sale_id"), F.min_by("sales", "sale_id").alias("sales")))
 
 
 def decided_facts(decisions: DataFrame, targets: DataFrame, employees: DataFrame,
@@ -67,30 +53,23 @@ def monthly_deltas(facts: DataFrame) -> DataFrame:
                       F.countDistinct("emp_id").cast("long").alias("employees")))
 
 
-def _write_slices(ledger_dir: str | None, deltas_dir: str | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if ledger_dir:
-                batch.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
-            if deltas_dir:
-                (monthly_deltas(batch).coalesce(1).write.mode("overwrite")
-                 .parquet(f"{deltas_dir}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
-    return write
-
-
 def keep_ledger_current(spark: SparkSession, source: str, targets: DataFrame, employees: DataFrame,
                         out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                         rules: PayoutRules = DEFAULT_RULES) -> None:
     """Decide every arrived key, and write its ledger rows and monthly deltas."""
-    facts = decided_facts(first_arrivals(sales_feed(spark, source, files_per_batch)), targets, employees, rules)
-    query = (facts.writeStream.foreachBatch(_write_slices(f"{out}/ledger", f"{out}/deltas"))
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        def stored(rows: DataFrame, part: str) -> DataFrame:
+            path = f"{out}/{part}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        new = not_stored_before(spark, first_arrivals(batch), f"{out}/decided", batch_id, SALES_KEY)
+        facts = stored(decided_facts(stored(new, "decided"), targets, employees, rules), "ledger")
+        stored(monthly_deltas(facts).coalesce(1), "deltas")
+
+    run_until_caught_up(sales_feed(spark, source, files_per_batch).writeStream.foreachBatch(decide)
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_ledger(spark: SparkSession, out: str) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import grouped_whole, is_valid_month
-from payline.operators.joins import attach_employees_exact, join_null_safe
+from payline.operators.joins import attach_employees_exact
 from payline.sources import schemas
-from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, not_stored_before, run_until_caught_up, sales_feed
 
 ALERT_COLUMNS = ("sale_id", "emp_id", "name", "region", "role", "month", "sales", "target", "payout",
                  "anomaly_type", "anomaly_detail", "severity")
@@ -37,20 +37,6 @@ def batch_counts(batch: DataFrame, rules: PayoutRules = DEFAULT_RULES) -> DataFr
                      F.count_if(~is_valid_month("month", rules.months)).alias("n_invalid_months"))
 
 
-def _new_rows(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """Distinct rows of the batch that no earlier one stored under ``seen``.
-
-    The stored rows are first reduced to those in the batch. For a small batch that is
-    a broadcast join, which Spark picks by size, so they are read but not exchanged.
-    """
-    columns = list(schemas.SALES_COLUMNS)
-    rows = batch.select(*columns).distinct()
-    if batch_id == 0:
-        return rows
-    earlier = spark.read.parquet(seen).where(F.col("batch_id") < batch_id).select(*columns)
-    return join_null_safe(rows, join_null_safe(earlier, rows, columns, "left_semi"), columns, "left_anti")
-
-
 def track_validation_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                             files_per_batch: int = FILES_PER_BATCH, rules: PayoutRules = DEFAULT_RULES) -> None:
     """Update the running counts with every sales file that has arrived."""
@@ -59,7 +45,9 @@ def track_validation_counts(spark: SparkSession, source: str, out: str, checkpoi
         batch.persist()
         try:
             slice_of = f"{out}/seen/batch_id={batch_id}"
-            _new_rows(spark, batch, f"{out}/seen", batch_id).write.mode("overwrite").parquet(slice_of)
+            rows = batch.select(*schemas.SALES_COLUMNS).distinct()
+            (not_stored_before(spark, rows, f"{out}/seen", batch_id, schemas.SALES_COLUMNS)
+             .write.mode("overwrite").parquet(slice_of))
             new = spark.read.schema(batch.select(*schemas.SALES_COLUMNS).schema).parquet(slice_of).count()
             (batch_counts(batch, rules).withColumn("n_distinct", F.lit(new).cast("long"))
              .coalesce(1).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}"))

@@ -4,6 +4,7 @@ before the shuffle, and per-role statistics are joined back by broadcast."""
 import pytest
 
 from payline.plans import jobs
+from payline.streaming import ledger
 from tests.conftest import scale_dir
 
 BATCH_JOBS = ["payout_ledger", "incentives_by_employee", "reconciliation_by_employee", "all_anomalies",
@@ -53,3 +54,11 @@ def test_reports_join_employees_to_sums_not_to_sales(spark, name):
     joins = [k for k, line in enumerate(lines) if "Join Inner" in line]
     assert len(joins) == 2
     assert any("Aggregate [emp_id" in line for line in lines[joins[0]:joins[1]])
+
+
+def test_stream_decides_keys_with_spark_functions(spark):
+    batch = spark.createDataFrame([(2, "E1", "Jan", 5.0), (1, "E1", "Jan", None), (3, None, None, 7.0)],
+                                  "sale_id long, emp_id string, month string, sales double")
+    first = ledger.first_arrivals(batch)
+    assert "Pandas" not in plan_text(first)
+    assert sorted((r.sale_id, r.sales) for r in first.collect()) == [(1, None), (3, 7.0)]
