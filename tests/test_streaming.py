@@ -77,3 +77,18 @@ def test_landing_and_alerts_are_exactly_once(spark, scratch):
     alerts = sorted((r.sale_id, r.anomaly_type, r.region) for r in spark.read.parquet(f"{scratch}/alerts").collect())
     assert alerts == [(2, "MISSING_VALUE", "East"), (2, "MISSING_VALUE", "South"),
                       (3, "NEGATIVE_SALE", "North"), (10, "MISSING_VALUE", "North")]
+
+
+def test_totals_come_from_stored_decisions(spark, scratch):
+    """A key decided in one run adds nothing to the totals in the next, without any state in memory."""
+    employees = spark.createDataFrame(EMPLOYEES, schemas.EMPLOYEES)
+    targets = spark.createDataFrame(TARGETS, schemas.TARGETS)
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(inbox)
+    for index in range(3):
+        _arrive(spark, inbox, index)
+        ledger.keep_ledger_current(spark, f"{inbox}/*", targets, employees, out, f"{scratch}/chk")
+    decided = spark.read.parquet(f"{out}/decided")
+    assert sorted((r.batch_id, r.sale_id) for r in decided.collect()) == [(0, 1), (0, 2), (0, 3), (1, 6), (2, 8), (2, 10)]
+    totals = {r.month: (r.monthly_sales, r.employees_paid) for r in ledger.current_monthly_totals(spark, out).collect()}
+    assert totals == {"Jan": (1620.0, 2)}
