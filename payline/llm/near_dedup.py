@@ -93,6 +93,20 @@ def _signatures(source: DataFrame, words: int, percent: int) -> DataFrame:
     return source.mapInArrow(sign, f"id {kind}, n long, set_key string, bands array<long>")
 
 
+def candidate_links(banded: DataFrame) -> DataFrame:
+    """Links ``a`` and ``b`` that join all ids with a ``band`` in common, directly or through others.
+
+    The smallest id of a band is its centre. An id links only to the smallest of its
+    centres, and so do its other centres. In a large group most ids have the same
+    centres, so it gives about one link per id, not one per id and band.
+    """
+    centres = (banded.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("members"))
+               .where(F.col("members") > 1).select("band", "centre"))
+    return (banded.join(centres, "band").groupBy("id").agg(F.min("centre").alias("b"), F.collect_set("centre").alias("centres"))
+            .select(F.explode(F.array_union(F.array("id"), "centres")).alias("a"), "b")
+            .where(F.col("a") != F.col("b")).distinct())
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (by position) that join all sets with ``100 * shared >= percent * union``,
     directly or through others; no more links than sets."""
@@ -151,10 +165,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = stored(_signatures(source, words, percent), "signatures")
     sets = signed.where(F.col("n") > 0).groupBy("set_key").agg(F.min("id").alias("id"))
     banded = signed.join(sets.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    centres = (banded.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("members"))
-               .where(F.col("members") > 1).select("band", "centre"))
-    touching = stored(banded.join(centres, "band").where(F.col("id") != F.col("centre"))
-                      .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "candidates")
+    touching = stored(candidate_links(banded), "candidates")
     clusters = connected_components(touching, f"{folder}/clusters").join(signed.select("id", "n"), "id")
     tasks = stored(_tasks(clusters, percent), "tasks")
 

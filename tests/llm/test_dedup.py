@@ -166,3 +166,11 @@ def test_rows_loaded_twice_stay_once(spark):
                                  "doc_id long, text string")
     left = exact_dedup.drop_exact_copies(docs).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, "c"), (1, "a"), (2, "b"), (3, "")]
+
+
+def test_a_large_group_gives_about_one_candidate_link_per_text(spark, tmp_path):
+    bands = [(i, k * 100 + i % (k + 2)) for i in range(200) for k in range(8)]
+    links = near_dedup.candidate_links(spark.createDataFrame(bands, "id long, band long")).cache()
+    assert links.count() <= 240
+    found = connected_components(links, str(tmp_path)).collect()
+    assert {r.id for r in found} == set(range(200)) and {r.component for r in found} == {0}
