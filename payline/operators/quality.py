@@ -30,6 +30,10 @@ from payline.sources import schemas
 from payline.sources.tables import POSITION, RawTables
 
 
+#: Parts that the rows of one employee id are dealt out over.
+SPREAD = 32
+
+
 @dataclass(frozen=True)
 class Audited:
     """A raw table as validation sees it."""
@@ -351,15 +355,18 @@ def check_violations(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> DataFr
 
 def _with_unknown_employee(df: DataFrame, employees: DataFrame) -> DataFrame:
     """Rows whose id the master lacks. The ids are compared first, each once, so
-    an account with many rows is one row in the comparison."""
+    an account with many rows is one row in the comparison. The rows of an id are
+    then dealt out over ``SPREAD`` parts, so no task has to sort a whole account."""
     unknown = (df.select("emp_id").where(F.col("emp_id").isNotNull()).distinct()
-               .join(employees.select("emp_id"), "emp_id", "left_anti"))
-    return df.join(unknown, "emp_id", "left_semi")
+               .join(employees.select("emp_id"), "emp_id", "left_anti")
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD)).cast("int"))
+    return dealt.join(unknown, ["emp_id", "_part"], "left_semi").drop("_part")
 
 
 def foreign_key_violations(t: RawTables) -> DataFrame:
     """Sales and target rows whose non-NULL emp_id is not in the master (exact text)."""
-    sal = _with_unknown_employee(t.sales, t.employees).select(F.lit("monthly_sales").alias("dataset"), "sale_id", "emp_id", "month")
+    sal = _with_unknown_employee(t.sales.select("sale_id", "emp_id", "month"), t.employees).select(F.lit("monthly_sales").alias("dataset"), "sale_id", "emp_id", "month")
     tgt = _with_unknown_employee(t.targets, t.employees).select(
         F.lit("monthly_targets").alias("dataset"), F.lit(None).cast("long").alias("sale_id"), "emp_id", "month")
     return sal.unionByName(tgt)

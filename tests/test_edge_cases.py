@@ -5,6 +5,8 @@ All names, ids and amounts here are made up for the tests.
 
 import math
 
+from pyspark.sql import functions as F
+
 from payline.operators import anomalies as anom
 from payline.operators import incentives as inc
 from payline.operators import quality as qa
@@ -12,6 +14,7 @@ from payline.operators import reconciliation as rec
 from payline.operators.cleaning import clean_sales
 from payline.operators.joins import join_strict, join_targets
 from payline.plans import views
+from payline.sources.tables import RawTables
 from tests.tables import make_tables
 
 AE = [("E1", "Ana", "North", "AE")]
@@ -210,3 +213,18 @@ def test_generic_audits_with_a_group_holding_a_third_of_rows(spark):
     assert hot[("HOT", "Jan")] == 100 and len(hot) == 6
     missing = {r.column_name: r.n_missing for r in qa.missing_cells(df, "t", cols).collect()}
     assert missing == {"sales": 100}
+
+
+def test_rows_of_one_unknown_account_are_dealt_out(spark):
+    sales = spark.range(4000).selectExpr("id AS sale_id", "'X1' AS emp_id", "'Jan' AS month")
+    none = sales.limit(0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = qa.foreign_key_violations(RawTables(employees=none.select("emp_id"), sales=sales, targets=none.select("emp_id", "month")))
+        parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(parts) == 4000 and max(parts) < 2000
