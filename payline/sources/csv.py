@@ -8,8 +8,7 @@ commas and line breaks, and tell an empty string (written ``""``) from NULL
 on every other input path.
 
 Reading uses ``multiLine`` so that quoted line breaks survive; each file is
-then read by one task, so a large table should be written as many files
-(Spark writes one per partition).
+then read by one task, so files are written with at most ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -43,9 +42,13 @@ READ_OPTIONS = {
 }
 
 
+#: Most rows of a written file; about 100 MB of sales.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV, replacing what ``path`` held."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

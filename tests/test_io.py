@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payline.config import ANOMALY_TYPE_LABELS
 from payline.operators.ranking import with_position
 from payline.plans import cycle, jobs
-from payline.sources import schemas
+from payline.sources import csv, schemas
 from payline.sources.csv import load_tables_csv, read_employees_csv, read_sales_csv, read_targets_csv, write_csv
 from payline.sources.delivery import load_delivery
 from payline.sources.incentives_table import read_incentives_table, write_incentives_table
@@ -199,3 +199,10 @@ def test_validation_report_sections_agree_with_the_queries(spark, scratch):
         want = job(spark, base)
         got = report[section]
         assert rows(got.toPandas(), want.columns) == rows(want.toPandas(), want.columns), section
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.write_csv(spark.range(25).selectExpr("CAST(id AS STRING) AS emp_id").coalesce(1), f"{scratch}/rows")
+    stored = spark.read.option("header", "true").csv(f"{scratch}/rows")
+    assert len(stored.inputFiles()) == 3 and stored.count() == 25
