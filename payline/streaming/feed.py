@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.operators.joins import join_null_safe
 from payline.sources import schemas
 from payline.sources.tables import ingest_sales
 
@@ -29,16 +28,19 @@ def sales_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PE
     return ingest_sales(raw)
 
 
-def not_stored_before(spark: SparkSession, rows: DataFrame, stored: str, batch_id: int, columns: Sequence[str]) -> DataFrame:
-    """``rows`` of a batch whose ``columns`` no earlier batch has stored under ``stored``.
+def with_stored(spark: SparkSession, rows: DataFrame, stored: str, batch_id: int, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` of a batch and the ``columns`` that earlier batches have stored under
+    ``stored``, told apart by the flag ``stored``.
 
-    The stored rows are first reduced to those in the batch. For a small batch that is
-    a broadcast join, which Spark picks by size, so they are read but not exchanged.
+    Grouping them by ``columns`` finds what is new: groups without a stored row. Both are
+    then exchanged once, and nothing is sorted. Stored rows are NULL in all other columns,
+    which aggregates such as ``min`` and ``min_by`` pass over.
     """
+    new = rows.withColumn("stored", F.lit(False))
     if batch_id == 0:
-        return rows
-    earlier = spark.read.parquet(stored).where(F.col("batch_id") < batch_id).select(*columns)
-    return join_null_safe(rows, join_null_safe(earlier, rows, columns, "left_semi"), columns, "left_anti")
+        return new
+    earlier = spark.read.parquet(stored).where(F.col("batch_id") < batch_id).select(*columns, F.lit(True).alias("stored"))
+    return new.unionByName(earlier, allowMissingColumns=True)
 
 
 def run_until_caught_up(query) -> None:

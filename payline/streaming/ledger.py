@@ -19,7 +19,7 @@ month add up across batches too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
@@ -27,14 +27,14 @@ from payline.functions import calendar_sort_keys, exact_sum, money_even, zero_if
 from payline.operators.cleaning import SALES_KEY, drop_missing, drop_negative
 from payline.operators.incentives import LEDGER_COLUMNS, incentive_detail
 from payline.operators.joins import enrich_employees, join_targets
-from payline.streaming.feed import FILES_PER_BATCH, not_stored_before, run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed, with_stored
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """The first row of each (emp_id, month) in a micro-batch. Each task sends one row per
-    key, so a key with many rows is cut down before the shuffle."""
+def first_arrivals(batch: DataFrame, *also: Column) -> DataFrame:
+    """The first row of each (emp_id, month) in a micro-batch, with the aggregates ``also``.
+    Each task sends one row per key, so a key with many rows is cut down before the shuffle."""
     return (batch.groupBy(*SALES_KEY)
-                 .agg(F.min("sale_id").alias("sale_id"), F.min_by("sales", "sale_id").alias("sales")))
+                 .agg(F.min("sale_id").alias("sale_id"), F.min_by("sales", "sale_id").alias("sales"), *also))
 
 
 def decided_facts(decisions: DataFrame, targets: DataFrame, employees: DataFrame,
@@ -64,7 +64,8 @@ def keep_ledger_current(spark: SparkSession, source: str, targets: DataFrame, em
             rows.write.mode("overwrite").parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        new = not_stored_before(spark, first_arrivals(batch), f"{out}/decided", batch_id, SALES_KEY)
+        rows = with_stored(spark, batch.select(*SALES_KEY, "sale_id", "sales"), f"{out}/decided", batch_id, SALES_KEY)
+        new = first_arrivals(rows, F.max("stored").alias("stored")).where("not stored").drop("stored")
         facts = stored(decided_facts(stored(new, "decided"), targets, employees, rules), "ledger")
         stored(monthly_deltas(facts).coalesce(1), "deltas")
 

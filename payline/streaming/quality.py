@@ -21,7 +21,7 @@ from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import grouped_whole, is_valid_month
 from payline.operators.joins import attach_employees_exact
 from payline.sources import schemas
-from payline.streaming.feed import FILES_PER_BATCH, not_stored_before, run_until_caught_up, sales_feed
+from payline.streaming.feed import FILES_PER_BATCH, run_until_caught_up, sales_feed, with_stored
 
 ALERT_COLUMNS = ("sale_id", "emp_id", "name", "region", "role", "month", "sales", "target", "payout",
                  "anomaly_type", "anomaly_detail", "severity")
@@ -45,8 +45,8 @@ def track_validation_counts(spark: SparkSession, source: str, out: str, checkpoi
         batch.persist()
         try:
             slice_of = f"{out}/seen/batch_id={batch_id}"
-            rows = batch.select(*schemas.SALES_COLUMNS).distinct()
-            (not_stored_before(spark, rows, f"{out}/seen", batch_id, schemas.SALES_COLUMNS)
+            (with_stored(spark, batch.select(*schemas.SALES_COLUMNS), f"{out}/seen", batch_id, schemas.SALES_COLUMNS)
+             .groupBy(*schemas.SALES_COLUMNS).agg(F.max("stored").alias("stored")).where("not stored").drop("stored")
              .write.mode("overwrite").parquet(slice_of))
             new = spark.read.schema(batch.select(*schemas.SALES_COLUMNS).schema).parquet(slice_of).count()
             (batch_counts(batch, rules).withColumn("n_distinct", F.lit(new).cast("long"))

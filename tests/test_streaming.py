@@ -8,10 +8,13 @@ import datetime
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from payline.operators import incentives as inc
 from payline.sources import schemas
 from payline.sources.tables import ingest_sales
 from payline.streaming import landing, ledger, quality
+from payline.streaming.feed import with_stored
 from tests.compare import rows
 
 T0 = datetime.datetime(2026, 3, 2, 8, 0, 0)
@@ -92,3 +95,15 @@ def test_totals_come_from_stored_decisions(spark, scratch):
     assert sorted((r.batch_id, r.sale_id) for r in decided.collect()) == [(0, 1), (0, 2), (0, 3), (1, 6), (2, 8), (2, 10)]
     totals = {r.month: (r.monthly_sales, r.employees_paid) for r in ledger.current_monthly_totals(spark, out).collect()}
     assert totals == {"Jan": (1620.0, 2)}
+
+
+def test_stored_keys_are_passed_over_without_a_join(spark, scratch):
+    """A batch meets the keys of earlier ones in a single exchange."""
+    columns = "emp_id string, month string, sale_id long, sales double"
+    spark.createDataFrame([("E1", "Jan", 1, 5.0), (None, None, 2, 6.0)], columns).write.parquet(f"{scratch}/decided/batch_id=0")
+    batch = spark.createDataFrame([("E1", "Jan", 3, 7.0), (None, None, 4, 8.0), ("E2", None, 6, 9.0), ("E2", None, 5, None)], columns)
+    rows = with_stored(spark, batch, f"{scratch}/decided", 1, ["emp_id", "month"])
+    new = ledger.first_arrivals(rows, F.max("stored").alias("stored")).where("not stored")
+    assert [(r.emp_id, r.month, r.sale_id, r.sales) for r in new.collect()] == [("E2", None, 5, None)]
+    plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
