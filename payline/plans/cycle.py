@@ -62,7 +62,7 @@ def incentive_sections(ledger: DataFrame, employees: DataFrame, rules: PayoutRul
         "kpis": inc.incentive_kpis(ledger, employees, rules),
         "by_employee": inc.incentives_by_employee(ledger, rules),
         "by_region": inc.incentives_by_region(ledger),
-        "by_month": inc.incentives_by_month(ledger, rules),
+        "by_month": inc.incentives_by_month_stored(ledger, rules),
         "by_role": inc.incentives_by_role(ledger),
     }
 

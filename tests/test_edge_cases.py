@@ -12,7 +12,7 @@ from payline.operators import incentives as inc
 from payline.operators import quality as qa
 from payline.operators import reconciliation as rec
 from payline.operators.cleaning import clean_sales
-from payline.operators.joins import join_strict, join_targets
+from payline.operators.joins import join_strict, join_targets, join_targets_to_grouped
 from payline.plans import views
 from payline.sources.tables import RawTables
 from tests.tables import make_tables
@@ -228,3 +228,12 @@ def test_rows_of_one_unknown_account_are_dealt_out(spark):
         for name in settings:
             spark.conf.unset(name)
     assert sum(parts) == 4000 and max(parts) < 2000
+
+
+def test_grouped_sales_without_id_or_month_find_their_targets(spark):
+    sales = spark.createDataFrame([("E1", "Jan", 1.0), ("E1", None, 2.0), (None, "Jan", 3.0), (None, None, 4.0)],
+                                  "emp_id string, month string, sales double")
+    targets = spark.createDataFrame([("E1", "Jan", 10.0), ("E1", None, 20.0), (None, "Jan", 30.0), (None, None, 40.0), (None, None, 41.0)],
+                                    "emp_id string, month string, target double")
+    found = sorted((r.sales, r.target) for r in join_targets_to_grouped(sales, targets).collect())
+    assert found == [(1.0, 10.0), (2.0, 20.0), (3.0, 30.0), (4.0, 40.0), (4.0, 41.0)]

@@ -62,3 +62,20 @@ def test_stream_decides_keys_with_spark_functions(spark):
     first = ledger.first_arrivals(batch)
     assert "Pandas" not in plan_text(first)
     assert sorted((r.sale_id, r.sales) for r in first.collect()) == [(1, None), (3, 7.0)]
+
+
+@pytest.fixture()
+def large_employees(spark):
+    """Joins as planned for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def initial_exchanges(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_ledger_joins_targets_where_sales_were_grouped(spark, large_employees):
+    text = plan_text(jobs.payout_ledger(spark, scale_dir("sf0.001")))
+    assert "LeftSemi" not in text and "row_seq" not in "".join(line for line in text.splitlines() if "SortMergeJoin" in line)
