@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import exact_sum, money_even, zero_if_null
-from payline.operators.cleaning import SALES_KEY, drop_missing, drop_negative
+from payline.operators.cleaning import KEY_PARTS, SALES_KEY, drop_missing, drop_negative
 from payline.operators.incentives import with_bonus_tier, with_payout
 from payline.operators.joins import enrich_employees, join_targets
 
@@ -21,10 +21,12 @@ def effect_of_each_file(sales: DataFrame, targets: DataFrame, employees: DataFra
     row, and ``replaced`` those of them that another file would then decide. The payouts
     are those of the decided employee-months. A file that decides nothing has zeros.
 
-    Each file first sends its earliest row per employee and month. The earliest two of
-    these, from different files, are all that the comparison needs.
+    The rows of an employee and month are brought together once. The earliest of each
+    file are taken there, and the earliest two of these, from different files, are all
+    that the comparison needs.
     """
-    first = sales.groupBy(*SALES_KEY, "source_file").agg(F.min("row_seq").alias("row_seq"), F.min_by("sales", "row_seq").alias("sales"))
+    dealt = sales.select(*SALES_KEY, "source_file", "row_seq", "sales").repartition(KEY_PARTS, *SALES_KEY)
+    first = dealt.groupBy(*SALES_KEY, "source_file").agg(F.min("row_seq").alias("row_seq"), F.min_by("sales", "row_seq").alias("sales"))
     loaded = Window.partitionBy(*SALES_KEY).orderBy("row_seq")
     two = (first.withColumn("place", F.row_number().over(loaded)).where("place <= 2")
            .withColumn("file", F.when(F.col("place") == 1, F.col("source_file")).otherwise(F.lag("source_file").over(loaded))))

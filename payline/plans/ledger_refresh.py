@@ -33,7 +33,8 @@ def _redo(t: RawTables, delivery: DataFrame, path: str, rules: PayoutRules) -> N
     keys = delivery.select(*SALES_KEY).distinct()
     keys.write.parquet(f"{folder}/redone")
     keys = spark.read.schema(keys.schema).parquet(f"{folder}/redone")
-    facts = payout_ledger(join_null_safe(t.sales, keys, list(SALES_KEY), "left_semi"), t.targets, t.employees, rules)
+    sales, targets = (join_null_safe(table, keys, list(SALES_KEY), "left_semi") for table in (t.sales, t.targets))
+    facts = payout_ledger(sales, targets, t.employees, rules)
     facts.write.parquet(f"{folder}/rows")
     publish(spark, folder, {"rows": facts.schema, "redone": keys.schema})
 

@@ -3,7 +3,9 @@ before the shuffle, and per-role statistics are joined back by broadcast."""
 
 import pytest
 
+from payline.operators.deliveries import effect_of_each_file
 from payline.plans import jobs
+from payline.sources.tables import load_tables
 from payline.streaming import ledger
 from tests.conftest import scale_dir
 
@@ -79,3 +81,9 @@ def initial_exchanges(df) -> list[str]:
 def test_ledger_joins_targets_where_sales_were_grouped(spark, large_employees):
     text = plan_text(jobs.payout_ledger(spark, scale_dir("sf0.001")))
     assert "LeftSemi" not in text and "row_seq" not in "".join(line for line in text.splitlines() if "SortMergeJoin" in line)
+
+
+def test_files_of_a_delivery_are_compared_after_one_exchange_of_sales(spark, large_employees):
+    t = load_tables(spark, scale_dir("sf0.001"))
+    two_rows = plan_text(effect_of_each_file(t.sales, t.targets, t.employees)).split("Window ", 1)[1]
+    assert two_rows.split("Scan parquet")[0].count("Exchange hashpartitioning") == 1
