@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import fixed, is_valid_month, month_number
-from payline.operators.cleaning import clean_sales, dedupe_keep_first
+from payline.operators.cleaning import KEY_PARTS, clean_sales, dedupe_keep_first
 from payline.operators.joins import join_null_safe
 from payline.sources import schemas
 from payline.sources.tables import POSITION, RawTables
@@ -309,12 +309,13 @@ def validation_actions(t: RawTables, rules: PayoutRules = DEFAULT_RULES) -> Data
 
 def primary_key_violations(t: RawTables) -> DataFrame:
     """Keys occurring in more than one row: employees by id, the monthly tables
-    by (emp_id, month)."""
-    emp = (key_violations(t.employees, ["emp_id"])
-           .select(F.lit("employees").alias("dataset"), "emp_id", F.lit(None).cast("string").alias("month"), "n"))
-    monthly = [key_violations(df, ["emp_id", "month"]).select(F.lit(name).alias("dataset"), "emp_id", "month", "n")
-               for name, df in (("monthly_sales", t.sales), ("monthly_targets", t.targets))]
-    return _union_all([emp, *monthly])
+    by (emp_id, month). The keys of all tables are dealt out over ``KEY_PARTS`` parts,
+    and each task counts those of one part."""
+    keys = _union_all([frame.select(F.lit(name).alias("dataset"), "emp_id", month.alias("month")) for name, frame, month in (
+        ("employees", t.employees, F.lit(None).cast("string")),
+        ("monthly_sales", t.sales, F.col("month")),
+        ("monthly_targets", t.targets, F.col("month")))])
+    return key_violations(keys.repartition(KEY_PARTS, "emp_id", "month"), ["dataset", "emp_id", "month"])
 
 
 def _rule_rows(df: DataFrame, dataset: str, checks, label: str, has_sale: bool, has_month: bool) -> DataFrame:

@@ -3,6 +3,7 @@ before the shuffle, and per-role statistics are joined back by broadcast."""
 
 import pytest
 
+from payline.operators.cleaning import KEY_PARTS
 from payline.operators.deliveries import effect_of_each_file
 from payline.plans import jobs
 from payline.sources.tables import load_tables
@@ -78,6 +79,13 @@ def initial_exchanges(df) -> list[str]:
     return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
 
 
+@pytest.mark.parametrize("name", ["primary_key_violations"])
+def test_keys_are_dealt_over_a_fixed_number_of_parts(spark, large_employees, name):
+    """A task holds the keys of its part, so parts must not grow to a core's share of the table."""
+    dealt = [line for line in initial_exchanges(getattr(jobs, name)(spark, scale_dir("sf0.001"))) if "emp_id" in line and "month" in line]
+    assert dealt and all(f", {KEY_PARTS})" in line for line in dealt)
+
+
 def test_ledger_joins_targets_where_sales_were_grouped(spark, large_employees):
     text = plan_text(jobs.payout_ledger(spark, scale_dir("sf0.001")))
     assert "LeftSemi" not in text and "row_seq" not in "".join(line for line in text.splitlines() if "SortMergeJoin" in line)
