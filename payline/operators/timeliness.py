@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payline.config import DEFAULT_RULES, PayoutRules
 from payline.functions import calendar_sort_keys, exact_sum, money_even
 from payline.functions.months import month_number
-from payline.operators.cleaning import clean_sales
+from payline.operators.cleaning import KEY_PARTS, SALES_KEY, clean_sales
 from payline.operators.incentives import with_bonus_tier, with_payout
 from payline.operators.joins import enrich_employees, join_null_safe
 
@@ -18,14 +18,16 @@ def target_coverage_by_region(sales: DataFrame, targets: DataFrame, employees: D
     """Per region and month, the share of employee-months with a sale but no target.
 
     A target row counts even if its amount is missing. An employee listed with
-    two regions counts in both. Repeated rows change nothing.
+    two regions counts in both. Repeated rows change nothing. Every task holds the keys
+    of one of ``KEY_PARTS`` parts.
     """
-    paid = clean_sales(sales).where(F.col("month").isNotNull()).select("emp_id", "month")
-    known = targets.select("emp_id", "month").distinct().withColumn("has_target", F.lit(True))
+    dealt = sales.select(*SALES_KEY, "sales", "row_seq").repartition(KEY_PARTS, *SALES_KEY)
+    paid = clean_sales(dealt).where(F.col("month").isNotNull()).select(*SALES_KEY)
+    known = targets.select(*SALES_KEY).repartition(KEY_PARTS, *SALES_KEY).distinct().withColumn("has_target", F.lit(True))
     regions = employees.where(F.col("region").isNotNull()).select("emp_id", "region").distinct()
     missing = F.count_if(F.col("has_target").isNull())
     total = F.count(F.lit(1))
-    return (paid.join(known, ["emp_id", "month"], "left").join(regions, "emp_id")
+    return (paid.join(known, list(SALES_KEY), "left").repartition(KEY_PARTS, "emp_id").join(regions, "emp_id")
             .groupBy("region", "month")
             .agg(total.alias("employee_months"), missing.alias("without_target"),
                  (missing / total).alias("share_without_target"))

@@ -79,7 +79,7 @@ def initial_exchanges(df) -> list[str]:
     return [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
 
 
-@pytest.mark.parametrize("name", ["primary_key_violations"])
+@pytest.mark.parametrize("name", ["primary_key_violations", "target_coverage_by_region"])
 def test_keys_are_dealt_over_a_fixed_number_of_parts(spark, large_employees, name):
     """A task holds the keys of its part, so parts must not grow to a core's share of the table."""
     dealt = [line for line in initial_exchanges(getattr(jobs, name)(spark, scale_dir("sf0.001"))) if "emp_id" in line and "month" in line]
