@@ -2,9 +2,11 @@
 
 A page is read as blocks of text with what the markup says of each: inside the
 article, boilerplate (menus, footers, adverts, comments and so on), or open.
-Open blocks are settled by the other pages of the host: text that several pages
-share is boilerplate. Pages with the same text of their own, such as a page stored
-twice or its print view, count as one.
+Both are then settled by the other pages of the host. Open text that several pages
+share is boilerplate. Articles may quote each other, so in them only a passage that
+nearly all articles of the host hold is one: a notice that the markup does not mark.
+Pages with the same text of their own, such as a page stored twice or its print view,
+count as one.
 
 To find it, the text outside articles is read as one stream of words per page,
 and every suffix of the streams is keyed by host and by its first ``RUN`` words.
@@ -13,6 +15,8 @@ neighbours share a run that long, and the shuffle brings those neighbours
 together. Each task first joins what its own pages have in common, so a host
 with a third of all pages, or a menu on all of them, adds one row per task.
 Runs cross the borders of blocks, so a menu of short blocks is found too.
+A notice in an article is made of whole blocks, so there only the suffixes that
+begin with a block are needed, keyed by the whole block if it is longer than a run.
 """
 
 from __future__ import annotations
@@ -28,13 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.llm.textbytes import NON_SPACE, piece_hash, prefix_hash, text_slices, word_bounds
+from payline.llm.textbytes import NON_SPACE, mix, piece_hash, prefix_hash, text_slices, word_bounds
 
 #: Words in a row that two pages must share for them to count as boilerplate.
 RUN = 8
 #: Share of a block's words in such runs from which these words are dropped. Below
 #: it, they are taken for a quotation.
 COVERED = 0.5
+#: Share of a host's different articles, and least number of them, that hold a notice.
+NOTICE_SHARE = 0.75
+NOTICE_ARTICLES = 10
 
 #: Elements without text of their own to show.
 _UNSEEN = frozenset(("head", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "title"))
@@ -158,29 +165,48 @@ def _parsed(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
                 ["id", "url", "host", "article", "open", "outside", "first"])
 
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
-    return (pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("page"))
-            .mapInArrow(parse, f"id {kind}, url {url_kind}, host string, article array<string>, open array<string>, "
+    return (pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), F.col(page).alias("page"))
+            .mapInArrow(parse, f"id {kind}, url {url_kind}, host long, article array<string>, open array<string>, "
                                "outside string, first array<long>"))
 
 
 def _suffixes(rows: DataFrame) -> DataFrame:
-    """One row for every suffix of at least ``RUN`` words in ``outside``: the
-    page's ``id`` and ``host``, the key, and the number of its first word."""
+    """The page's ``id``, the key and the number of the first word of every suffix of
+    at least ``RUN`` words in ``outside``, and of those ``inside`` the article that
+    begin with a block. Keys are equal only within a host and a side. The empty suffix
+    of each article comes as word -1, so its key counts the articles of the host."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("outside")):
-                begin, end, bounds = word_bounds(data, offsets, NON_SPACE)
-                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                starts = np.flatnonzero(row[:len(row) - RUN + 1] == row[RUN - 1:]) if len(row) >= RUN else np.zeros(0, int)
-                keys = piece_hash(prefix_hash(data), begin[starts], end[starts + RUN - 1])
-                take = pa.array(first + row[starts])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(take), batch.column("host").take(take), pa.array(keys.view(np.int64)),
-                     pa.array(starts - bounds[row[starts]])], ["id", "host", "suffix", "word"])
+            articles = batch.column("article").to_pylist()
+            host = batch.column("host").to_numpy().view(np.uint64)
+            for inside, texts in ((False, batch.column("outside")), (True, pa.array(map(" ".join, articles), pa.string()))):
+                for first, data, offsets in text_slices(texts):
+                    begin, end, bounds = word_bounds(data, offsets, NON_SPACE)
+                    if inside:
+                        length = np.array([t.count(" ") + 1 for a in articles[first:first + len(bounds) - 1] for t in a], int)
+                        starts = np.cumsum(length) - length
+                        ends = starts + np.maximum(length, RUN)
+                    else:
+                        starts = np.arange(len(begin))
+                        ends = starts + RUN
+                    row = np.searchsorted(bounds, starts, "right") - 1
+                    fits = ends <= bounds[row + 1]
+                    row, starts, ends = row[fits], starts[fits], ends[fits]
+                    keys = piece_hash(prefix_hash(data), begin[starts], end[ends - 1])
+                    words = starts - bounds[row]
+                    if inside:
+                        whole = np.flatnonzero(np.diff(bounds))
+                        row, keys = np.append(row, whole), np.append(keys, np.zeros(len(whole), np.uint64))
+                        words = np.append(words, np.full(len(whole), -1))
+                    keys = mix(keys + mix(host[first + row] + np.uint64(inside)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(pa.array(first + row)), pa.array(np.full(len(row), inside)),
+                         pa.array(keys.view(np.int64)), pa.array(words)], ["id", "inside", "suffix", "word"])
 
-    return rows.select("id", "host", "outside").mapInArrow(cut, f"id {kind}, host string, suffix long, word long")
+    return (rows.select("id", "host", "article", "outside")
+            .mapInArrow(cut, f"id {kind}, inside boolean, suffix long, word long"))
 
 
 def own_text(texts: list[str], first: list[int], runs: list[int]) -> str:
@@ -202,6 +228,24 @@ def own_text(texts: list[str], first: list[int], runs: list[int]) -> str:
     return "\n".join(out)
 
 
+def without_notices(texts: list[str], notices: list[int]) -> str:
+    """Article blocks without those that lie in a notice. ``notices`` are the numbers
+    of their first words. An article that would lose half of its words is a form
+    letter rather than a text with notices, and stays whole."""
+    found, kept = set(notices), []
+    at = covered = lost = 0
+    for text in texts:
+        length = text.count(" ") + 1
+        if at in found:
+            covered = max(covered, at + max(length, RUN))
+        at += length
+        if at <= covered:
+            lost += length
+        else:
+            kept.append(text)
+    return "\n".join(texts if lost >= COVERED * at else kept)
+
+
 def _settled(rows: DataFrame) -> DataFrame:
     """``id``, ``url`` and ``text`` of every page, given its blocks and shared ``runs``."""
     kind, url_kind = (rows.schema[c].dataType.simpleString() for c in ("id", "url"))
@@ -209,7 +253,7 @@ def _settled(rows: DataFrame) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = (batch.column(c).to_pylist() for c in ("article", "open", "first", "runs"))
-            texts = ["\n".join(article) if article else own_text(texts, first, runs or [])
+            texts = [without_notices(article, runs or []) if article else own_text(texts, first, runs or [])
                      for article, texts, first, runs in zip(*parts)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
@@ -222,19 +266,27 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
 
     Character references are decoded and white space inside a block becomes one
     space. A page with an article or main element gives that element's blocks,
-    whatever other pages hold, less the parts of it that are boilerplate by
-    element or by their whole name; headings and links in it always stay. Broken
-    markup takes no longer than other markup. Without such an element, it gives the blocks that the markup
+    less the parts of it that are boilerplate by element or by their whole name,
+    and less notices: whole blocks that stand in three quarters of the host's
+    different articles, ten at least. All else in it stays, also what some other
+    articles repeat. Broken markup takes no longer than other markup. Without such an element, it gives the blocks that the markup
     does not mark as boilerplate, and from those that are mostly runs of words
-    found on another page of the host, only the other words. Pages whose article
-    and open text are equal count as one page there. Null pages are empty and
+    found on another page of the host, only the other words. Pages whose article,
+    or else open text, is equal count as one page there. Null pages are empty and
     give an empty text; pages without a host are compared with each other.
     ``pages`` needs unique ids.
     """
     parsed = _parsed(pages, key, url, page)
-    shared = (_suffixes(parsed.select(F.xxhash64("article", "open").alias("id"), "host", "outside"))
-              .groupBy("host", "suffix").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-              .where(F.col("a") < F.col("b")).select("host", "suffix"))
-    runs = (_suffixes(parsed.where(F.size("article") == 0)).join(shared, ["host", "suffix"], "left_semi")
-            .groupBy("id").agg(F.array_sort(F.collect_list("word")).alias("runs")))
+    has_article = F.size("article") > 0
+    different = parsed.withColumn("id", F.xxhash64(F.when(has_article, F.col("article")).otherwise(F.col("open"))))
+    inside, outside = (F.when(F.col("inside") == side, F.col("id")) for side in (True, False))
+    shared = (_suffixes(different).groupBy("suffix")
+              .agg(F.min(outside).alias("a"), F.max(outside).alias("b"), F.count_distinct(inside).alias("n"))
+              .where((F.col("a") < F.col("b")) | (F.col("n") >= NOTICE_ARTICLES)).select("suffix", "n"))
+    own = parsed.withColumn("outside", F.when(~has_article, F.col("outside")))
+    least = NOTICE_SHARE * F.coalesce("articles", F.lit(0))
+    runs = (_suffixes(own).join(shared, "suffix").groupBy("id")
+            .agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("found"),
+                 F.max(F.when(F.col("word") < 0, F.col("n"))).alias("articles"))
+            .select("id", F.filter("found", lambda run: (run.word >= 0) & (run.n >= least)).word.alias("runs")))
     return _settled(parsed.join(runs, "id", "left")).select(F.col("id").alias(key), F.col("url").alias(url), "text")

@@ -195,3 +195,20 @@ def test_copies_of_a_page_and_menus_of_short_blocks(spark):
              (4, "http://c.d/1", mixed % "first"), (5, "http://c.d/2", mixed % "second")]
     found = rows(main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
     assert {i: r.text for i, r in found.items()} == {1: body[3:-4], 2: body[3:-4], 3: "Other", 4: "first", 5: "second"}
+
+
+def test_notices_inside_articles_are_found_by_the_other_articles_of_the_host(spark):
+    # The notices and the reports are made up for the test.
+    notice = "<div>Get our letter</div><div>every morning and</div><div>read more</div><p>this text was sent to you by the made up news desk of the host</p>"
+    quoted = "<p>a sentence that half of all reports quote must stay in them</p>"
+    own = [f"report {k} " + " ".join(f"word{k}x{n}" for n in range(40)) for k in range(12)]
+    article = "<article><p>%s</p>%s%s</article>"
+    pages = [(k, f"http://a.b/{k}", article % (own[k], quoted if k % 2 else "", notice)) for k in range(12)]
+    # Copies of one report do not make its own words a notice, nor do nine articles.
+    pages += [(100 + k, f"http://a.b/0?copy={k}", pages[0][2]) for k in range(60)]
+    pages += [(200 + k, f"http://c.d/{k}", article % (own[k], "", notice)) for k in range(9)]
+    found = rows(main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    whole = "\nGet our letter\nevery morning and\nread more\nthis text was sent to you by the made up news desk of the host"
+    expected = {k: own[k] + ("\n" + quoted[3:-4] if k % 2 else "") for k in range(12)}
+    expected |= {100 + k: own[0] for k in range(60)} | {200 + k: own[k] + whole for k in range(9)}
+    assert {i: r.text for i, r in found.items()} == expected
